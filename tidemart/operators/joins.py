@@ -1,0 +1,30 @@
+"""Join helpers.
+
+Dimension and rule tables are joined by key. A side is broadcast only after
+its row count is checked against a bound; above the bound the join stays a
+shuffle join and adaptive execution decides at run time (it also converts a
+shuffle join to a broadcast join when the measured size is small).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``df`` when it has at most ``max_rows`` rows; otherwise leave it to the planner."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
+    """A join condition treating null as a value equal to itself."""
+    cond = None
+    for c in cols:
+        part = left[c].eqNullSafe(right[c])
+        cond = part if cond is None else cond & part
+    return cond
