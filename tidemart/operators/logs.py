@@ -13,37 +13,53 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.functions.times import day_number
+from tidemart.functions.times import day_number, number_ms
 from tidemart.functions.values import is_blank
 
 STREAMS = ("dirty", "err", "start", "page", "display", "action")
 TEXT_MAP = "map<string,string>"
 
 
-def _field(path: str, data_type: str) -> Column:
-    return F.expr(f"try_variant_get(_v, '{path}', '{data_type}')")
+# The typed view of a log record; "_corrupt" receives text that does not fit it.
+LOG_SCHEMA = ("common map<string,string>, page map<string,string>, start map<string,string>, "
+              "err map<string,string>, displays array<map<string,string>>, actions array<map<string,string>>, "
+              "ts string, _corrupt string")
+FIELDS = {"common": TEXT_MAP, "page": TEXT_MAP, "start": TEXT_MAP, "err": TEXT_MAP,
+          "displays": f"array<{TEXT_MAP}>", "actions": f"array<{TEXT_MAP}>"}
+
+
+def _variant_field(path: str, data_type: str) -> Column:
+    return F.expr(f"try_variant_get(try_parse_json(value), '{path}', '{data_type}')")
 
 
 def distinct_records(app_log: DataFrame) -> DataFrame:
-    """Landed records once per offset (segments may have been landed twice); tombstones skipped."""
-    return app_log.filter(F.col("value").isNotNull()).dropDuplicates(["seq"])
+    """Landed records once per offset (segments may have been landed twice); tombstones skipped.
+
+    Copies are equal in every column, so grouping on all columns keeps one of
+    each; the grouping needs no aggregation buffer and stays a hash aggregate.
+    """
+    return app_log.filter(F.col("value").isNotNull()).select("seq", "record_time", "value").distinct()
 
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Parse each record once. Adds ``is_object``, ``ts``, ``mid``, ``common``,
-    ``page``, ``start``, ``err``, ``displays`` and ``actions``."""
-    parsed = records.withColumn("_v", F.expr("try_parse_json(value)"))
-    is_object = F.expr(f"try_variant_get(_v, '$', 'map<string,variant>') is not null")
-    out = parsed.select(
-        "seq", "record_time", "value", is_object.alias("is_object"),
-        _field("$.ts", "bigint").alias("ts"),
-        _field("$.common", TEXT_MAP).alias("common"),
-        _field("$.page", TEXT_MAP).alias("page"),
-        _field("$.start", TEXT_MAP).alias("start"),
-        _field("$.err", TEXT_MAP).alias("err"),
-        _field("$.displays", f"array<{TEXT_MAP}>").alias("displays"),
-        _field("$.actions", f"array<{TEXT_MAP}>").alias("actions"),
-    )
+    ``page``, ``start``, ``err``, ``displays`` and ``actions``.
+
+    The fast path reads the typed view with ``from_json``. Text it cannot fit
+    (not an object, or a field of an unexpected shape) is re-read as a
+    variant, which decides exactly whether it is an object and reads each
+    field on its own; only those rare rows pay for the second parse.
+    """
+    typed = records.withColumn("_j", F.from_json(F.col("value"), LOG_SCHEMA,
+                                                 {"columnNameOfCorruptRecord": "_corrupt"}))
+    fast = F.col("_j").isNotNull() & F.col("_j")["_corrupt"].isNull()
+    is_object = F.when(fast, F.lit(True)).otherwise(
+        F.coalesce(F.expr("try_variant_get(try_parse_json(value), '$', 'map<string,variant>') is not null"),
+                   F.lit(False)))
+    ts = F.when(fast, number_ms(F.col("_j")["ts"])).otherwise(_variant_field("$.ts", "bigint"))
+    fields = [F.when(fast, F.col("_j")[name]).otherwise(_variant_field(f"$.{name}", dtype)).alias(name)
+              for name, dtype in FIELDS.items()]
+    out = typed.select("seq", "record_time", "value", is_object.alias("is_object"), ts.alias("ts"), *fields)
     return out.withColumn("mid", F.col("common")["mid"])
 
 
@@ -52,30 +68,45 @@ def log_records(app_log: DataFrame) -> DataFrame:
     return parse_records(distinct_records(app_log))
 
 
+# The fields the new-visitor repair needs; other fields are skipped by the parser.
+ANCHOR_SCHEMA = "common struct<mid: string, is_new: string>, ts string, _corrupt string"
+
+
 def new_visitor_anchor(records: DataFrame, order: tuple[str, ...] = ("ts", "seq")) -> DataFrame:
     """Per device, the anchor day of the new-visitor repair.
 
     The device's first record (by ``order``) fixes the day on which it was new:
     that record's own day when it says ``is_new = '1'``, else the day before.
-    An aggregation (``min`` of a struct) rather than a window, so a device that
-    sends a large share of all records is reduced map-side.
+
+    ``records`` are landed records (``seq``, ``record_time``, ``value``); the
+    same de-duplicated input as the records being repaired, so the plan reads
+    and shuffles the log once for both. Only the three needed fields are
+    parsed, and the aggregation is reduced map-side, so a device sending a
+    large share of all records costs no more than any other. A record the
+    narrow view cannot fit has no usable ``common`` object, hence no device
+    id, so it could not anchor anyway.
     """
-    keyed = records.filter(F.col("is_object") & F.col("mid").isNotNull() & F.col("ts").isNotNull())
-    first = keyed.groupBy("mid").agg(
-        F.min(F.struct(*order, F.col("common")["is_new"].alias("is_new"))).alias("f"))
+    j = F.from_json(F.col("value"), ANCHOR_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    parsed = records.filter(F.col("value").isNotNull()).select("seq", "record_time", j.alias("_j"))
+    keyed = parsed.filter(F.col("_j").isNotNull() & F.col("_j")["_corrupt"].isNull()).select(
+        "seq", "record_time", F.col("_j")["common"]["mid"].alias("mid"),
+        F.col("_j")["common"]["is_new"].alias("is_new"), number_ms(F.col("_j")["ts"]).alias("ts"))
+    keyed = keyed.filter(F.col("mid").isNotNull() & F.col("ts").isNotNull())
+    first = keyed.groupBy("mid").agg(F.min(F.struct(*order, "is_new")).alias("f"))
     first_day = day_number(F.col("f.ts"))
     anchor = F.when(F.col("f.is_new") == "1", first_day).otherwise(first_day - 1)
     return first.select("mid", anchor.alias("anchor_day"))
 
 
-def repair_new_visitor(records: DataFrame, order: tuple[str, ...] = ("ts", "seq")) -> DataFrame:
+def repair_new_visitor(records: DataFrame, anchors: DataFrame) -> DataFrame:
     """Replace ``common.is_new`` '1' by '0' on any day other than the device's anchor day.
 
     Records without ``mid`` or ``ts`` are left as they are. The join back to
-    the records is on device id; adaptive execution splits a hot device's
-    partition (skew join) so no single task holds it.
+    the records is on device id; the anchor table has one row per device and
+    adaptive execution either broadcasts it (when measured small) or splits a
+    hot device's partition (skew join), so no single task holds a hot device.
+    Keeps the flag as sent in ``sent_is_new``.
     """
-    anchors = new_visitor_anchor(records, order)
     j = records.join(anchors, "mid", "left")
     wrong = ((F.col("common")["is_new"] == "1") & F.col("ts").isNotNull()
              & F.col("anchor_day").isNotNull() & (day_number(F.col("ts")) != F.col("anchor_day")))
@@ -84,6 +115,12 @@ def repair_new_visitor(records: DataFrame, order: tuple[str, ...] = ("ts", "seq"
     return j.withColumn("common", F.when(wrong, fixed).otherwise(F.col("common"))).drop("anchor_day")
 
 
+def repaired_records(app_log: DataFrame) -> DataFrame:
+    """Distinct, parsed records with the new-visitor flag repaired."""
+    landed = distinct_records(app_log)
+    return repair_new_visitor(parse_records(landed), new_visitor_anchor(landed))
+
+
 # --- the split ----------------------------------------------------------------------------
 
 SPLIT_COLUMNS = ["stream", "seq", "idx", "ts", "common", "page", "start", "detail", "raw"]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemart.functions.times import day_number, ms_date, window_labels, window_start_ms
 from tidemart.functions.values import is_blank
-from tidemart.operators.logs import (log_records, page_rows, repair_new_visitor, split_records)
+from tidemart.operators.logs import log_records, page_rows, repaired_records, split_records
 from tidemart.operators.scans import running_max_before, window_end_ms
 from tidemart.session import use_warehouse_clock
 from tidemart.sources.tables import read_app_log
@@ -33,7 +33,8 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _repaired(spark: SparkSession, folder: str) -> DataFrame:
-    return repair_new_visitor(_records(spark, folder))
+    use_warehouse_clock(spark)
+    return repaired_records(read_app_log(spark, folder))
 
 
 # --- summaries over pages -------------------------------------------------------------------
