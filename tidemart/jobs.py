@@ -42,6 +42,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "dim_scan_first_rows": dimensions.dim_scan_first_rows,
     "dim_get_by_keys": trade_reports.dim_get_by_keys,
     "late_row_flags": traffic.late_row_flags,
+    "repair_new_visitor_ttl": traffic.repair_new_visitor_ttl,
     "search_keyword_tokens": search.search_keyword_tokens,
     "lexicon_load": search.lexicon_load,
     "lexicon_match_search_terms": search.lexicon_match_search_terms,

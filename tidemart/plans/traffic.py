@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tidemart.functions.times import day_number, ms_date, window_labels, window_start_ms
 from tidemart.functions.values import is_blank
 from tidemart.operators.logs import log_records, page_rows, repaired_records, split_records
+from tidemart.operators.expiry import repair_new_visitor_with_expiry
 from tidemart.operators.scans import running_max_before, window_end_ms
 from tidemart.session import use_warehouse_clock
 from tidemart.sources.tables import read_app_log
@@ -248,3 +249,10 @@ def late_row_flags(spark: SparkSession, folder: str, size_ms: int = SUMMARY_WIND
     end = window_end_ms(F.col("ts"), size_ms)
     return marked.select("seq", "ts", end.alias("window_end"), "watermark",
                          (F.col("watermark").isNotNull() & (end <= F.col("watermark"))).alias("late"))
+
+
+def repair_new_visitor_ttl(spark: SparkSession, folder: str) -> DataFrame:
+    """The new-visitor repair with a ten-second expiry of the stored first-visit date."""
+    recs = _records(spark, folder).filter(F.col("is_object") & F.col("mid").isNotNull() & F.col("ts").isNotNull())
+    return repair_new_visitor_with_expiry(
+        recs.select("seq", "mid", "ts", F.col("common")["is_new"].alias("is_new")))
