@@ -39,14 +39,24 @@ def use_warehouse_clock(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints: ``spark.checkpoint.dir`` of the session.
+    """The shared folder for checkpoints and job state: ``spark.checkpoint.dir``.
 
-    Cluster deployments set it to a shared file system. It is required: a
-    machine-local folder would not survive the loss of an executor.
+    Cluster deployments set it to a shared file system; a machine-local folder
+    would not survive the loss of an executor, so on a cluster it is required.
+    Only a local session without the setting gets a fresh folder of its own.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        import tempfile
+        value = tempfile.mkdtemp(prefix="tidemart-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", value)
+    spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
+
+
+def job_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of a job (its checkpoint, state and output)."""
+    import uuid
+    return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
