@@ -86,16 +86,30 @@ def new_visitor_anchor(records: DataFrame, order: tuple[str, ...] = ("ts", "seq"
     narrow view cannot fit has no usable ``common`` object, hence no device
     id, so it could not anchor anyway.
     """
+    return anchor_days(first_records(narrow_records(records), order))
+
+
+def narrow_records(records: DataFrame) -> DataFrame:
+    """``seq, record_time, mid, is_new, ts`` of landed records that have a device id and a time."""
     j = F.from_json(F.col("value"), ANCHOR_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
     parsed = records.filter(F.col("value").isNotNull()).select("seq", "record_time", j.alias("_j"))
     keyed = parsed.filter(F.col("_j").isNotNull() & F.col("_j")["_corrupt"].isNull()).select(
         "seq", "record_time", F.col("_j")["common"]["mid"].alias("mid"),
         F.col("_j")["common"]["is_new"].alias("is_new"), number_ms(F.col("_j")["ts"]).alias("ts"))
-    keyed = keyed.filter(F.col("mid").isNotNull() & F.col("ts").isNotNull())
-    first = keyed.groupBy("mid").agg(F.min(F.struct(*order, "is_new")).alias("f"))
-    first_day = day_number(F.col("f.ts"))
-    anchor = F.when(F.col("f.is_new") == "1", first_day).otherwise(first_day - 1)
-    return first.select("mid", anchor.alias("anchor_day"))
+    return keyed.filter(F.col("mid").isNotNull() & F.col("ts").isNotNull())
+
+
+def first_records(keyed: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """Per device, its first record by ``order``: ``mid, first`` (struct with ``ts`` and ``is_new``)."""
+    key = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(order)])
+    return keyed.groupBy("mid").agg(F.min(F.struct(key.alias("key"), "ts", "is_new")).alias("first"))
+
+
+def anchor_days(firsts: DataFrame) -> DataFrame:
+    """The anchor day from each device's first record."""
+    first_day = day_number(F.col("first.ts"))
+    anchor = F.when(F.col("first.is_new") == "1", first_day).otherwise(first_day - 1)
+    return firsts.select("mid", anchor.alias("anchor_day"))
 
 
 def repair_new_visitor(records: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -115,10 +129,14 @@ def repair_new_visitor(records: DataFrame, anchors: DataFrame) -> DataFrame:
     return j.withColumn("common", F.when(wrong, fixed).otherwise(F.col("common"))).drop("anchor_day")
 
 
-def repaired_records(app_log: DataFrame) -> DataFrame:
-    """Distinct, parsed records with the new-visitor flag repaired."""
+def repaired_records(app_log: DataFrame, order: tuple[str, ...] = ("ts", "seq")) -> DataFrame:
+    """Distinct, parsed records with the new-visitor flag repaired.
+
+    ``order`` picks each device's first record: device time by default, or
+    arrival (``("record_time", "seq")``) as a stream sees it.
+    """
     landed = distinct_records(app_log)
-    return repair_new_visitor(parse_records(landed), new_visitor_anchor(landed))
+    return repair_new_visitor(parse_records(landed), new_visitor_anchor(landed, order))
 
 
 # --- the split ----------------------------------------------------------------------------

@@ -230,35 +230,53 @@ def comment_order_changes(trade: DataFrame, dims: DataFrame) -> DataFrame:
                     "info_op", "info_tm_ms", "info", ms_compact_date(F.col("ts_ms")).alias("ds"))
 
 
+CART_TEXT_COLUMNS = ("create_time", "user_id", "sku_id", "sku_name", "operate_time")
+CART_INT_COLUMNS = ("is_ordered", "sku_num")
+
+
+def cart_state_cells(cart_events: DataFrame) -> DataFrame:
+    """Cart changes as mergeable cells: per (cart line, day) each column's value and its position.
+
+    A position is (capture time, offset). Integers count a missing value as 0,
+    so they always carry the event's position; text columns carry a position
+    only where the event has a value.
+    """
+    pos = F.struct(F.col("ts_ms"), F.col("seq"))
+    cols = []
+    for c in CART_INT_COLUMNS:
+        cols += [integer_or_zero(after(c)).cast("int").alias(c), pos.alias(f"{c}_pos")]
+    for c in CART_TEXT_COLUMNS:
+        cols += [after(c).alias(c), F.when(after(c).isNotNull(), pos).alias(f"{c}_pos")]
+    return cart_events.select(after("id").alias("id"), ms_compact_date(F.col("ts_ms")).alias("ds"), "ts_ms", *cols)
+
+
+def merge_cart_cells(cells: DataFrame) -> DataFrame:
+    """Merge cells per (cart line, day): each column keeps its value of the latest position.
+
+    The merge is associative and idempotent: merging stored cells with new
+    ones, or the same cells twice, gives the same table as one merge of all.
+    """
+    cols = []
+    for c in CART_INT_COLUMNS + CART_TEXT_COLUMNS:
+        cols += [F.max_by(c, f"{c}_pos").alias(c), F.max(f"{c}_pos").alias(f"{c}_pos")]
+    return cells.groupBy("id", "ds").agg(F.max("ts_ms").alias("ts_ms"), *cols)
+
+
+def cart_state_view(merged: DataFrame) -> DataFrame:
+    """The published daily cart-line table (positions dropped, times parsed)."""
+    return merged.select("id", "ds", "ts_ms", "is_ordered", "sku_num",
+                         parse_time(F.col("create_time")).alias("create_time"), "user_id", "sku_id",
+                         "sku_name", parse_time(F.col("operate_time")).alias("operate_time"))
+
+
 def cart_state_rows(cart_events: DataFrame) -> DataFrame:
     """Merge cart changes column by column into one row per (cart line, day).
 
     Per column the non-null value of the latest event (capture time, offset)
     that has one wins; integers count a missing value as 0, so they always
-    take the latest event's value. The merge is an aggregation, so merging the
-    same events again, or in another grouping, gives the same rows.
+    take the latest event's value.
     """
-    pos = F.struct("ts_ms", "seq")
-
-    def latest_non_null(value: Column) -> Column:
-        return F.max_by(value, F.when(value.isNotNull(), pos))
-
-    ev = cart_events.select(
-        after("id").alias("id"), ms_compact_date(F.col("ts_ms")).alias("ds"), "ts_ms", "seq",
-        integer_or_zero(after("is_ordered")).cast("int").alias("is_ordered"),
-        integer_or_zero(after("sku_num")).cast("int").alias("sku_num"),
-        after("create_time").alias("create_time"), after("user_id").alias("user_id"),
-        after("sku_id").alias("sku_id"), after("sku_name").alias("sku_name"),
-        after("operate_time").alias("operate_time"))
-    merged = ev.groupBy("id", "ds").agg(
-        F.max("ts_ms").alias("ts_ms"),
-        F.max_by("is_ordered", pos).alias("is_ordered"),
-        F.max_by("sku_num", pos).alias("sku_num"),
-        *[latest_non_null(F.col(c)).alias(c) for c in
-          ("create_time", "user_id", "sku_id", "sku_name", "operate_time")])
-    return merged.select("id", "ds", "ts_ms", "is_ordered", "sku_num",
-                         parse_time(F.col("create_time")).alias("create_time"), "user_id", "sku_id",
-                         "sku_name", parse_time(F.col("operate_time")).alias("operate_time"))
+    return cart_state_view(merge_cart_cells(cart_state_cells(cart_events)))
 
 
 def cart_state_events(trade: DataFrame) -> DataFrame:
