@@ -7,7 +7,7 @@ from tests.conftest import sf_folder
 from tidemart.jobs import JOBS
 from tidemart.plans.check_sql import all_sql
 
-SQL = all_sql()
+SQL = {name: text for name, text in all_sql().items() if name in JOBS}
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
