@@ -10,12 +10,14 @@ from tests.conftest import sf_folder
 from tidemart.plans.trade_facts import cart_state_events, cart_state_rows
 from tidemart.sources.tables import read_trade_changes
 from tidemart.streaming.cart_state import read_cart_state, run_cart_state
-from tidemart.streaming.runner import change_stream
+from tidemart.streaming.runner import app_log_stream, change_stream
+from tidemart.streaming.summaries import read_login, run_summary
+from tidemart.sources.tables import read_app_log
 
 
-def land_segments(spark, changes, folder, parts):
-    """Write the change log as ``parts`` ordered topic segments (one file each)."""
-    ordered = changes.withColumn("_part", F.ntile(parts).over(Window.orderBy("ts_ms", "seq")))
+def land_segments(spark, changes, folder, parts, order=("ts_ms", "seq")):
+    """Write a topic as ``parts`` ordered segments (one file each)."""
+    ordered = changes.withColumn("_part", F.ntile(parts).over(Window.orderBy(*order)))
     for i in range(1, parts + 1):
         ordered.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(
             os.path.join(folder, f"seg{i}"))
@@ -45,3 +47,28 @@ def test_cart_state_stream_across_restart(spark, tmp_path):
     assert rows_of_spark(read_cart_state(spark, table)) == rows_of_spark(expected)
     batches = spark.read.parquet(os.path.join(table, "_merged_batches")).count()
     assert batches == 4
+
+
+def test_login_stream_independent_of_batches(spark, tmp_path):
+    """Three segments over two runs give the same counts as one run over everything."""
+    logs = read_app_log(spark, sf_folder("sf0.01"))
+    staging = str(tmp_path / "staging")
+    land_segments(spark, logs, staging, 3, order=("record_time", "seq"))
+    topic = tmp_path / "topic"
+    topic.mkdir()
+    for i in (1, 2, 3):
+        src = os.path.join(staging, f"seg{i}")
+        name = [f for f in os.listdir(src) if f.endswith(".parquet")][0]
+        os.link(os.path.join(src, name), topic / f"app_log-{i}.parquet")
+        if i == 2:
+            run_summary(spark, "login", app_log_stream(spark, str(topic)), str(tmp_path / "out"),
+                        str(tmp_path / "state"), str(tmp_path / "ck"))
+    run_summary(spark, "login", app_log_stream(spark, str(topic)), str(tmp_path / "out"),
+                str(tmp_path / "state"), str(tmp_path / "ck"))
+    whole = tmp_path / "whole"
+    whole.mkdir()
+    os.link(os.path.join(sf_folder("sf0.01"), "app_log.parquet"), whole / "app_log.parquet")
+    run_summary(spark, "login", app_log_stream(spark, str(whole)), str(tmp_path / "out1"),
+                str(tmp_path / "state1"), str(tmp_path / "ck1"))
+    assert rows_of_spark(read_login(spark, str(tmp_path / "out"))) == rows_of_spark(
+        read_login(spark, str(tmp_path / "out1")))

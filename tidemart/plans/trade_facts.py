@@ -195,16 +195,21 @@ def comments(trade: DataFrame, dims: DataFrame) -> DataFrame:
                        F.col("sts").alias("ts"))
 
 
-def cart_additions(trade: DataFrame) -> DataFrame:
-    """Cart additions: inserted lines, and the increase of non-decreasing quantity updates."""
+def cart_additions(trade: DataFrame, keep_capture_time: bool = False) -> DataFrame:
+    """Cart additions: inserted lines, and the increase of non-decreasing quantity updates.
+
+    ``keep_capture_time`` adds ``capture_ms`` (the envelope time), the order in
+    which the additions arrive on the topic.
+    """
     ev = table_events(trade, "cart_info", ("c", "u"))
     new = integer(after("sku_num"))
     old = integer(F.col("before")["sku_num"])
     added = (F.when(F.col("op") == "c", new)
              .when((F.col("op") == "u") & (new >= old), new - old))
+    extra = [F.col("ts_ms").alias("capture_ms")] if keep_capture_time else []
     return ev.select("seq", after("id").alias("id"), after("user_id").alias("user_id"),
                      after("sku_id").alias("sku_id"), added.alias("sku_num"),
-                     F.col("sts").alias("ts_ms")).filter(F.col("sku_num").isNotNull())
+                     F.col("sts").alias("ts_ms"), *extra).filter(F.col("sku_num").isNotNull())
 
 
 def comment_order_changes(trade: DataFrame, dims: DataFrame) -> DataFrame:
