@@ -72,3 +72,31 @@ def test_login_stream_independent_of_batches(spark, tmp_path):
                 str(tmp_path / "state1"), str(tmp_path / "ck1"))
     assert rows_of_spark(read_login(spark, str(tmp_path / "out"))) == rows_of_spark(
         read_login(spark, str(tmp_path / "out1")))
+
+
+def test_dimension_stream_with_rule_changes_between_batches(spark, tmp_path):
+    from tidemart.plans.dimensions import final_dimensions
+    from tidemart.sources.tables import read_changes
+    from tidemart.streaming.dims import read_dimensions, run_dimensions
+
+    folder = sf_folder("sf0.01")
+    changes = (read_changes(spark, folder, "config_changes").unionByName(read_changes(spark, folder, "catalog_changes"))
+               .unionByName(read_changes(spark, folder, "trade_changes")))
+    staging = str(tmp_path / "staging")
+    land_segments(spark, changes, staging, 4)
+    topic = tmp_path / "topic"
+    topic.mkdir()
+
+    def run():
+        run_dimensions(spark, change_stream(spark, str(topic), "changes"), str(tmp_path / "table"),
+                       str(tmp_path / "state"), str(tmp_path / "ck"))
+
+    for i in (1, 2, 3, 4):
+        src = os.path.join(staging, f"seg{i}")
+        name = [f for f in os.listdir(src) if f.endswith(".parquet")][0]
+        os.link(os.path.join(src, name), topic / f"changes-{i}.parquet")
+        if i == 2:
+            run()
+    run()
+    got = read_dimensions(spark, str(tmp_path / "table"), str(tmp_path / "state"))
+    assert rows_of_spark(got) == rows_of_spark(final_dimensions(spark, folder))

@@ -48,17 +48,28 @@ def routed_dim_events(changes: DataFrame, rules: DataFrame) -> DataFrame:
                      F.when(F.col("op") != "d", kept).alias("cells"))
 
 
-def fold_dim_events(events: DataFrame) -> DataFrame:
-    """Final rows ``sink_table, row_key, cells`` from routed dimension events."""
+def cell_versions(events: DataFrame) -> DataFrame:
+    """The latest value and position per (table, row key, column), plus delete and put marks.
+
+    Merging the cell versions of two sets of events with this same function
+    gives the cell versions of their union, so a stream can fold batch by batch.
+    """
     cell_rows = events.filter(F.col("op") != "d").select(
         "sink_table", "row_key", "pos", F.explode("cells").alias("column", "value"))
     marks = events.select(
         "sink_table", "row_key", "pos",
         F.when(F.col("op") == "d", F.lit(DELETE_MARK)).otherwise(F.lit("")).alias("column"),
         F.lit(None).cast("string").alias("value"))
-    latest = (cell_rows.unionByName(marks)
-              .groupBy("sink_table", "row_key", "column")
-              .agg(F.max_by("value", "pos").alias("value"), F.max("pos").alias("pos")))
+    return merge_cell_versions(cell_rows.unionByName(marks))
+
+
+def merge_cell_versions(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("sink_table", "row_key", "column").agg(
+        F.max_by("value", "pos").alias("value"), F.max("pos").alias("pos"))
+
+
+def final_rows(latest: DataFrame) -> DataFrame:
+    """Rows ``sink_table, row_key, cells`` from cell versions: cells written after the last delete."""
     per_key = latest.groupBy("sink_table", "row_key").agg(
         F.max(F.when(F.col("column") == DELETE_MARK, F.col("pos"))).alias("deleted_at"),
         F.max(F.when(F.col("column") != DELETE_MARK, F.col("pos"))).alias("put_at"),
@@ -70,6 +81,11 @@ def fold_dim_events(events: DataFrame) -> DataFrame:
     return per_key.filter(alive).select("sink_table", "row_key", cells.alias("cells"))
 
 
+def fold_dim_events(events: DataFrame) -> DataFrame:
+    """Final rows ``sink_table, row_key, cells`` from routed dimension events."""
+    return final_rows(cell_versions(events))
+
+
 def maintain_dimensions(shop_changes: DataFrame, config_changes: DataFrame) -> DataFrame:
     """All dimension tables of the current rules as ``sink_table, row_key, cells``."""
     rules = current_dim_rules(config_changes)
