@@ -12,6 +12,7 @@ def data_root() -> str:
 
 
 def sf_folder(sf: str) -> str:
+    """A folder of input tables: ``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd`` (nulls, copies, repeated keys)."""
     return os.path.join(data_root(), sf)
 
 
