@@ -16,7 +16,6 @@ from tidemart.functions.values import integer, integer_or_zero, money
 from tidemart.operators.cdc import (changed_from_to, latest_by, row_image, source_db,
                                     source_table, table_events)
 from tidemart.operators.dims import dim_columns, maintain_dimensions
-from tidemart.operators.joins import broadcast_if_small
 from tidemart.session import use_warehouse_clock
 from tidemart.sources.tables import read_config_changes, read_shop_changes, read_trade_changes
 
@@ -43,8 +42,13 @@ def dictionary(dims: DataFrame) -> DataFrame:
 
 
 def lookup(df: DataFrame, dic: DataFrame, code: str, name: str, how: str = "inner") -> DataFrame:
-    """Join ``df.code`` to the dictionary, adding ``name``; an inner lookup drops unknown codes."""
-    d = broadcast_if_small(dic.select(F.col("dic_code").alias(code), F.col("dic_name").alias(name)))
+    """Join ``df.code`` to the dictionary, adding ``name``; an inner lookup drops unknown codes.
+
+    The dictionary is the result of the dimension fold (an aggregation), so
+    adaptive execution knows its measured size before planning this join and
+    broadcasts it when it is small; counting it up front would run the fold twice.
+    """
+    d = dic.select(F.col("dic_code").alias(code), F.col("dic_name").alias(name))
     return df.join(d, code, how)
 
 
