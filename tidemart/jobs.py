@@ -12,7 +12,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemart.plans import change_log, dimensions, search, trade_facts, trade_reports, trade_summaries, traffic
+from tidemart.plans import (change_log, dimensions, profiles, search, trade_facts, trade_reports,
+                            trade_summaries, traffic)
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "ods_ingest": change_log.ods_ingest,
@@ -74,6 +75,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "daily_device_uv_approx": traffic.daily_device_uv_approx,
     "province_order_amount_quantiles": trade_reports.province_order_amount_quantiles,
     "user_zodiac_tag": trade_reports.user_zodiac_tag,
+    "user_profile_clean": profiles.user_profile_clean,
+    "user_time_slot_activity": profiles.user_time_slot_activity,
+    "user_behavior_preferences": profiles.user_behavior_preferences,
 }
 
 
