@@ -8,7 +8,7 @@ from tests.conftest import sf_folder
 from tidemart.jobs import JOBS
 
 VECTORIZED_PYTHON = {"search_keyword_tokens", "dws_search_keywords", "keyword_daily_top10",
-                     "lexicon_match_search_terms", "repair_new_visitor_ttl"}
+                     "lexicon_match_search_terms", "repair_new_visitor_ttl", "user_behavior_preferences"}
 
 
 def plan_text(df) -> str:
