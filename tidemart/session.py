@@ -60,3 +60,32 @@ def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job (its checkpoint, state and output)."""
     import uuid
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers.
+
+    The vectorized UDFs call functions of this package, so workers must be
+    able to import it. When it is not installed on the cluster, a zip of the
+    package is added to the session's Python files (once per application).
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="tidemart-pyfiles-"), "tidemart.zip")
+    with zipfile.ZipFile(target, "w") as archive:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(root, name)
+                    archive.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
