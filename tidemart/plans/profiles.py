@@ -14,7 +14,7 @@ from tidemart.operators.cdc import source_ms
 from tidemart.operators.dims import dim_columns
 from tidemart.operators.logs import log_records, page_rows
 from tidemart.plans.search import search_tokens
-from tidemart.plans.trade_facts import _dims, _trade, comments, order_lines
+from tidemart.plans.trade_facts import dimensions_of, trade_changes_of, comments, order_lines
 from tidemart.plans.trade_summaries import sku_dimension
 from tidemart.session import use_warehouse_clock
 from tidemart.sources.tables import read_app_log, read_shop_changes
@@ -59,7 +59,7 @@ def user_profile_clean(spark: SparkSession, folder: str) -> DataFrame:
     captured, so only birth years are cleaned.)
     """
     use_warehouse_clock(spark)
-    dims = _dims(spark, folder)
+    dims = dimensions_of(spark, folder)
     last_day = read_shop_changes(spark, folder).agg(
         F.to_date(F.timestamp_millis(F.max(source_ms()))).alias("d")).collect()[0].d
     users = dim_columns(dims, "dim_user_info", "user_id", {
@@ -84,7 +84,7 @@ def user_behavior_preferences(spark: SparkSession, folder: str) -> DataFrame:
     - ``keywords``: the user's three most used search words (ties by word);
     - ``comments``: the user's comments.
     """
-    trade, dims = _trade(spark, folder), _dims(spark, folder)
+    trade, dims = trade_changes_of(spark, folder), dimensions_of(spark, folder)
     skus = sku_dimension(dims).select("sku_id", "category1_id", "trademark_id")
     lines = order_lines(trade).filter(F.col("user_id").isNotNull()).join(skus, "sku_id", "left")
     amount = F.coalesce(F.col("split_total_amount"), F.lit(0).cast("decimal(16,2)"))

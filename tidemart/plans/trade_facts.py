@@ -294,55 +294,57 @@ def cart_state_events(trade: DataFrame) -> DataFrame:
 
 # --- jobs -----------------------------------------------------------------------------------
 
-def _trade(spark: SparkSession, folder: str) -> DataFrame:
+def trade_changes_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The trade change log of a folder of raw tables, with the warehouse clock set."""
     use_warehouse_clock(spark)
     return read_trade_changes(spark, folder)
 
 
-def _dims(spark: SparkSession, folder: str) -> DataFrame:
+def dimensions_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The maintained dimension tables of a folder of raw tables."""
     return maintain_dimensions(read_shop_changes(spark, folder), read_config_changes(spark, folder))
 
 
 def dwd_order_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines with order, activity and coupon, keyed by line id."""
-    return order_lines(_trade(spark, folder))
+    return order_lines(trade_changes_of(spark, folder))
 
 
 def dwd_order_cancel(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of orders cancelled before payment, keyed by line id."""
-    return order_cancellations(_trade(spark, folder))
+    return order_cancellations(trade_changes_of(spark, folder))
 
 
 def dwd_payment_success(spark: SparkSession, folder: str) -> DataFrame:
     """Paid order lines with the payment type name, keyed by line id."""
-    return payment_success(_trade(spark, folder), _dims(spark, folder))
+    return payment_success(trade_changes_of(spark, folder), dimensions_of(spark, folder))
 
 
 def dwd_order_refund(spark: SparkSession, folder: str) -> DataFrame:
     """Refund requests with province and names, keyed by refund id."""
-    return refund_requests(_trade(spark, folder), _dims(spark, folder))
+    return refund_requests(trade_changes_of(spark, folder), dimensions_of(spark, folder))
 
 
 def dwd_refund_success(spark: SparkSession, folder: str) -> DataFrame:
     """Paid refunds keyed by refund payment id."""
-    return refund_success(_trade(spark, folder))
+    return refund_success(trade_changes_of(spark, folder))
 
 
 def dwd_comment(spark: SparkSession, folder: str) -> DataFrame:
     """Comment facts with rating names, keyed by comment id."""
-    return comments(_trade(spark, folder), _dims(spark, folder))
+    return comments(trade_changes_of(spark, folder), dimensions_of(spark, folder))
 
 
 def dwd_cart_add(spark: SparkSession, folder: str) -> DataFrame:
     """The cart-addition changelog."""
-    return cart_additions(_trade(spark, folder))
+    return cart_additions(trade_changes_of(spark, folder))
 
 
 def dwd_comment_order(spark: SparkSession, folder: str) -> DataFrame:
     """Wide comments joined to order changes within one minute."""
-    return comment_order_changes(_trade(spark, folder), _dims(spark, folder))
+    return comment_order_changes(trade_changes_of(spark, folder), dimensions_of(spark, folder))
 
 
 def cart_state(spark: SparkSession, folder: str) -> DataFrame:
     """Daily cart-line state, one row per (cart line, day)."""
-    return cart_state_rows(cart_state_events(_trade(spark, folder)))
+    return cart_state_rows(cart_state_events(trade_changes_of(spark, folder)))

@@ -9,7 +9,7 @@ from tidemart.functions.times import ts_date
 from tidemart.functions.values import money, zero_if_null
 from tidemart.operators.cdc import latest_by, row_image, table_events
 from tidemart.operators.dims import dim_columns, dim_table
-from tidemart.plans.trade_facts import (_dims, _trade, comments, order_cancellations, order_lines,
+from tidemart.plans.trade_facts import (dimensions_of, trade_changes_of, comments, order_cancellations, order_lines,
                                         payment_success, refund_requests, refund_success)
 from tidemart.plans.trade_summaries import province_names, sku_dimension
 from tidemart.functions.values import integer
@@ -32,7 +32,7 @@ def _sum_money(col: str, data_type: str = "decimal(16,2)"):
 
 def order_line_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """One row per order line with the times it was ordered, paid, cancelled and refunded."""
-    trade, dims = _trade(spark, folder), _dims(spark, folder)
+    trade, dims = trade_changes_of(spark, folder), dimensions_of(spark, folder)
     lines = order_lines(trade).select("id", "order_id", "sku_id", F.col("create_time").alias("ordered_time"))
     paid = payment_success(trade, dims).select(F.col("order_detail_id").alias("id"),
                                                F.col("callback_time").alias("paid_time"))
@@ -52,7 +52,7 @@ def order_line_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_trade_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Daily orders placed, paid, cancelled and refunded amounts."""
-    trade, dims = _trade(spark, folder), _dims(spark, folder)
+    trade, dims = trade_changes_of(spark, folder), dimensions_of(spark, folder)
     zero = F.lit(0).cast(AMOUNT_SUM)
     orders = order_lines(trade).groupBy(F.col("date_id").alias("cur_date")).agg(
         F.count_distinct("order_id").alias("order_count"),
@@ -93,25 +93,25 @@ def _orders_by(lines: DataFrame, keys: list[str]) -> DataFrame:
 
 def province_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Daily order count and amount by province, with the province name."""
-    lines = order_lines(_trade(spark, folder)).withColumnRenamed("date_id", "cur_date")
+    lines = order_lines(trade_changes_of(spark, folder)).withColumnRenamed("date_id", "cur_date")
     agg = _orders_by(lines, ["cur_date", "province_id"])
-    named = agg.join(province_names(_dims(spark, folder)), "province_id", "left")
+    named = agg.join(province_names(dimensions_of(spark, folder)), "province_id", "left")
     return named.select("cur_date", "province_id", F.coalesce("province_name", F.lit("")).alias("province_name"),
                         "order_count", "order_amount")
 
 
 def sku_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Daily quantity, order count and amounts per SKU."""
-    lines = order_lines(_trade(spark, folder)).withColumnRenamed("date_id", "cur_date")
+    lines = order_lines(trade_changes_of(spark, folder)).withColumnRenamed("date_id", "cur_date")
     agg = _orders_by(lines, ["cur_date", "sku_id"])
     return agg.select("cur_date", "sku_id", "order_count", "sku_num", "original_amount", "order_amount")
 
 
 def category_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Daily order amount and quantity by top-level category."""
-    dims = _dims(spark, folder)
+    dims = dimensions_of(spark, folder)
     skus = sku_dimension(dims).select("sku_id", "category1_id", "category1_name")
-    lines = order_lines(_trade(spark, folder)).withColumnRenamed("date_id", "cur_date")
+    lines = order_lines(trade_changes_of(spark, folder)).withColumnRenamed("date_id", "cur_date")
     lines = lines.join(skus, "sku_id", "left")
     agg = _orders_by(lines, ["cur_date", "category1_id", "category1_name"])
     return agg.select("cur_date", "category1_id", "category1_name", "order_count", "sku_num", "order_amount")
@@ -119,7 +119,7 @@ def category_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_order_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: orders, lines, amount, first and last order time."""
-    lines = order_lines(_trade(spark, folder)).filter(F.col("user_id").isNotNull())
+    lines = order_lines(trade_changes_of(spark, folder)).filter(F.col("user_id").isNotNull())
     per_order = lines.groupBy("user_id", "order_id").agg(
         F.count("*").alias("lines"), _sum_money("split_total_amount").alias("amount"),
         F.min("create_time").alias("first"), F.max("create_time").alias("last"))
@@ -131,7 +131,7 @@ def user_order_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def refund_rate_by_sku(spark: SparkSession, folder: str) -> DataFrame:
     """Per SKU: quantity ordered, quantity refunded and their ratio."""
-    trade = _trade(spark, folder)
+    trade = trade_changes_of(spark, folder)
     ordered = order_lines(trade).filter(F.col("sku_id").isNotNull()).groupBy("sku_id").agg(
         F.sum("sku_num").alias("ordered_num"))
     refunded = refund_success(trade).filter(F.col("sku_id").isNotNull()).groupBy("sku_id").agg(
@@ -145,7 +145,7 @@ def refund_rate_by_sku(spark: SparkSession, folder: str) -> DataFrame:
 
 def comment_rating_by_sku(spark: SparkSession, folder: str) -> DataFrame:
     """Per SKU: good, medium, bad and automatic ratings and the share of good ones."""
-    c = comments(_trade(spark, folder), _dims(spark, folder)).filter(F.col("sku_id").isNotNull())
+    c = comments(trade_changes_of(spark, folder), dimensions_of(spark, folder)).filter(F.col("sku_id").isNotNull())
     agg = c.groupBy("sku_id").agg(*[F.count_if(F.col("appraise") == code).alias(name)
                                     for name, code in RATINGS.items()], F.count("*").alias("total"))
     return agg.withColumn("good_rate", F.col("good").cast("double") / F.col("total").cast("double"))
@@ -153,7 +153,7 @@ def comment_rating_by_sku(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_type_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily paid amount, orders and lines by payment type."""
-    p = payment_success(_trade(spark, folder), _dims(spark, folder))
+    p = payment_success(trade_changes_of(spark, folder), dimensions_of(spark, folder))
     per_order = p.groupBy(ts_date(F.col("callback_time")).alias("cur_date"), "payment_type_code",
                           "payment_type_name", "order_id").agg(
         F.count("*").alias("lines"), _sum_money("split_payment_amount").alias("amount"))
@@ -164,7 +164,7 @@ def payment_type_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def cart_open_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Cart lines whose latest change leaves them neither deleted nor ordered."""
-    ev = table_events(_trade(spark, folder), "cart_info", ("c", "u", "r", "d"))
+    ev = table_events(trade_changes_of(spark, folder), "cart_info", ("c", "u", "r", "d"))
     ev = ev.select(row_image()["id"].alias("id"), "op", "after", "sts", "seq").filter(F.col("id").isNotNull())
     last = latest_by(ev, ["id"], ["sts", "seq"])
     a = F.col("after")
@@ -176,7 +176,7 @@ def cart_open_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
     """Codes used by facts that their dimension or dictionary lacks, with their use counts."""
-    trade, dims = _trade(spark, folder), _dims(spark, folder)
+    trade, dims = trade_changes_of(spark, folder), dimensions_of(spark, folder)
     lines = order_lines(trade)
 
     def uses(df: DataFrame, fact: str, column: str, code, dim: str) -> DataFrame:
@@ -200,7 +200,7 @@ def dim_lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_total_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's header total against the sum of its line totals."""
-    trade = _trade(spark, folder)
+    trade = trade_changes_of(spark, folder)
     headers = table_events(trade, "order_info", ("c",)).select(
         F.col("after")["id"].alias("order_id"), F.col("after")["total_amount"].alias("total"), "sts", "seq")
     headers = latest_by(headers.filter(F.col("order_id").isNotNull()), ["order_id"], ["sts", "seq"])
@@ -217,7 +217,7 @@ def order_total_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def province_order_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of order value per province and day."""
-    lines = order_lines(_trade(spark, folder))
+    lines = order_lines(trade_changes_of(spark, folder))
     per_order = lines.groupBy("order_id").agg(
         _sum_money("split_total_amount").alias("value"), F.min("date_id").alias("cur_date"),
         F.max("province_id").alias("province_id"))
@@ -228,8 +228,8 @@ def province_order_amount_quantiles(spark: SparkSession, folder: str) -> DataFra
 
 def dim_get_by_keys(spark: SparkSession, folder: str) -> DataFrame:
     """SKU dimension rows of every SKU sold on an order line."""
-    keys = order_lines(_trade(spark, folder)).select("sku_id").filter(F.col("sku_id").isNotNull()).distinct()
-    sku = dim_table(_dims(spark, folder), "dim_sku_info").select(F.col("row_key").alias("sku_id"), "cells")
+    keys = order_lines(trade_changes_of(spark, folder)).select("sku_id").filter(F.col("sku_id").isNotNull()).distinct()
+    sku = dim_table(dimensions_of(spark, folder), "dim_sku_info").select(F.col("row_key").alias("sku_id"), "cells")
     return sku.join(keys, "sku_id", "left_semi")
 
 
@@ -245,6 +245,6 @@ def zodiac_sign(birthday) -> F.Column:
 
 def user_zodiac_tag(spark: SparkSession, folder: str) -> DataFrame:
     """Star sign of every registered user from the birthday in the user dimension."""
-    users = dim_columns(_dims(spark, folder), "dim_user_info", "user_id", {"birthday_text": "birthday"})
+    users = dim_columns(dimensions_of(spark, folder), "dim_user_info", "user_id", {"birthday_text": "birthday"})
     birthday = F.expr("try_to_date(birthday_text, 'yyyy-MM-dd')")
     return users.select("user_id", birthday.alias("birthday")).withColumn("sign", zodiac_sign(F.col("birthday")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemart.functions.times import day_number, window_labels, window_start_ms
 from tidemart.functions.values import zero_if_null
 from tidemart.operators.dims import dim_columns
-from tidemart.plans.trade_facts import _dims, _trade, cart_additions, order_lines
+from tidemart.plans.trade_facts import dimensions_of, trade_changes_of, cart_additions, order_lines
 
 CART_WINDOW_MS = 2_000
 PROVINCE_WINDOW_MS = 4_000
@@ -89,18 +89,18 @@ def sku_orders(lines: DataFrame, dims: DataFrame, window_start, size_ms: int = S
 
 def dws_cart_users(spark: SparkSession, folder: str) -> DataFrame:
     """Two-second counts of users' first cart addition of the day."""
-    return cart_users(cart_additions(_trade(spark, folder)))
+    return cart_users(cart_additions(trade_changes_of(spark, folder)))
 
 
 def dws_province_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Four-second order counts and amounts by province."""
-    return province_orders(order_lines(_trade(spark, folder)), _dims(spark, folder))
+    return province_orders(order_lines(trade_changes_of(spark, folder)), dimensions_of(spark, folder))
 
 
 def dws_sku_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Ten-second order amounts per SKU (event time), enriched with SPU, trademark and categories."""
-    lines = order_lines(_trade(spark, folder))
-    return sku_orders(lines, _dims(spark, folder), window_start_ms(F.col("ts_ms"), SKU_WINDOW_MS))
+    lines = order_lines(trade_changes_of(spark, folder))
+    return sku_orders(lines, dimensions_of(spark, folder), window_start_ms(F.col("ts_ms"), SKU_WINDOW_MS))
 
 
 def dws_sku_orders_arrival_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,6 +109,6 @@ def dws_sku_orders_arrival_time(spark: SparkSession, folder: str) -> DataFrame:
     A batch run processes every line at one instant, so all lines share the
     window of that instant; the streaming form stamps each micro-batch.
     """
-    lines = order_lines(_trade(spark, folder))
+    lines = order_lines(trade_changes_of(spark, folder))
     now_ms = F.unix_millis(F.current_timestamp())
-    return sku_orders(lines, _dims(spark, folder), window_start_ms(now_ms, SKU_WINDOW_MS))
+    return sku_orders(lines, dimensions_of(spark, folder), window_start_ms(now_ms, SKU_WINDOW_MS))
