@@ -34,12 +34,22 @@ def row_image() -> Column:
     return F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
 
 
+def table_filter(changes: DataFrame, tables: list[str]) -> Column:
+    """Events of the given source tables.
+
+    Filters on ``table_name`` when the frame has it (the partition column of a
+    change log landed by table, so the scan is pruned), else on ``source['table']``.
+    """
+    col = F.col("table_name") if "table_name" in changes.columns else source_table()
+    return col.isin(*tables)
+
+
 def table_events(changes: DataFrame, table: str, ops: tuple[str, ...] | None = None) -> DataFrame:
     """Events of one source table, optionally of some operations only.
 
     Adds ``sts`` (the database change time as a number).
     """
-    cond = source_table() == F.lit(table)
+    cond = table_filter(changes, [table])
     if ops is not None:
         cond = cond & F.col("op").isin(*ops)
     return changes.filter(cond).withColumn("sts", source_ms())

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.operators.cdc import CHANGE_OPS, canonical_map, row_image, source_db, source_ms, source_table
+from tidemart.operators.cdc import CHANGE_OPS, canonical_map, row_image, source_db, source_ms, source_table, table_filter
 from tidemart.operators.dims import SHOP_DB
 from tidemart.operators.joins import broadcast_if_small
 from tidemart.operators.rules import fact_rule_versions, keep_columns
@@ -75,7 +75,7 @@ def routed_facts(trade: DataFrame, config_changes: DataFrame) -> DataFrame:
 
 def status_transitions(trade: DataFrame) -> DataFrame:
     """Every change of an order's status (insert: from null), re-deliveries collapsed."""
-    ev = trade.filter(source_table() == F.lit("order_info"))
+    ev = trade.filter(table_filter(trade, ["order_info"]))
     old, new = F.col("before")["order_status"], F.col("after")["order_status"]
     inserts = ev.filter(F.col("op").isin("c", "r")).select(
         F.col("after")["id"].alias("order_id"), source_ms().alias("ts_ms"),

@@ -54,3 +54,9 @@ def upsert_view(records: DataFrame, key: str, value_columns: list[str], order: l
     latest = records.groupBy(key).agg(F.max_by(F.struct(*value_columns), F.struct(*order)).alias("v"))
     live = F.coalesce(*[F.col("v")[c].isNotNull() for c in value_columns])
     return latest.filter(live).select(key, "v.*")
+
+
+def land_changes_by_table(changes: DataFrame, path: str) -> None:
+    """Land a change log partitioned by source table, so jobs scan only their tables."""
+    (changes.withColumn("table_name", F.col("source")["table"]).write.mode("overwrite")
+     .partitionBy("table_name").parquet(path))

@@ -12,6 +12,7 @@ inferred, so column pruning and filter pushdown reach the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 APP_LOG_SCHEMA = "seq bigint, record_time timestamp, value string"
 CHANGE_SCHEMA = ("seq bigint, before map<string,string>, after map<string,string>, "
@@ -27,9 +28,23 @@ def read_app_log(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(APP_LOG_SCHEMA).parquet(table_path(folder, "app_log"))
 
 
+TABLE_PARTITION = "table_name"
+
+
 def read_changes(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One change table (``trade_changes``, ``catalog_changes`` or ``config_changes``)."""
-    return spark.read.schema(CHANGE_SCHEMA).parquet(table_path(folder, name))
+    """One change table (``trade_changes``, ``catalog_changes`` or ``config_changes``).
+
+    The result has a ``table_name`` column. When the change log is landed
+    partitioned by ``table_name`` (see ``sinks.land_changes_by_table``), it is
+    the partition column, so a job's filter on its source tables prunes the
+    scan to those partitions; otherwise it is ``source['table']``.
+    """
+    path = table_path(folder, name)
+    landed = spark.read.parquet(path)
+    if TABLE_PARTITION in landed.columns:
+        return spark.read.schema(f"{CHANGE_SCHEMA}, {TABLE_PARTITION} string").parquet(path)
+    df = spark.read.schema(CHANGE_SCHEMA).parquet(path)
+    return df.withColumn(TABLE_PARTITION, F.col("source")["table"])
 
 
 def read_trade_changes(spark: SparkSession, folder: str) -> DataFrame:
