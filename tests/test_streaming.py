@@ -100,3 +100,28 @@ def test_dimension_stream_with_rule_changes_between_batches(spark, tmp_path):
     run()
     got = read_dimensions(spark, str(tmp_path / "table"), str(tmp_path / "state"))
     assert rows_of_spark(got) == rows_of_spark(final_dimensions(spark, folder))
+
+
+def test_log_split_stream_across_batches_and_snapshots(spark, tmp_path, monkeypatch):
+    from tidemart.operators.logs import repaired_records, split_records
+    from tidemart.streaming import state as state_module
+    from tidemart.streaming.traffic import read_traffic_split, run_traffic_split
+
+    monkeypatch.setattr(state_module, "SNAPSHOT_EVERY", 2)
+    logs = read_app_log(spark, sf_folder("sf0.01"))
+    staging = str(tmp_path / "staging")
+    land_segments(spark, logs, staging, 5, order=("record_time", "seq"))
+    topic = tmp_path / "topic"
+    topic.mkdir()
+    for i in range(1, 6):
+        src = os.path.join(staging, f"seg{i}")
+        name = [f for f in os.listdir(src) if f.endswith(".parquet")][0]
+        os.link(os.path.join(src, name), topic / f"app_log-{i}.parquet")
+        if i == 3:
+            run_traffic_split(spark, app_log_stream(spark, str(topic)), str(tmp_path / "out"),
+                              str(tmp_path / "state"), str(tmp_path / "ck"))
+    run_traffic_split(spark, app_log_stream(spark, str(topic)), str(tmp_path / "out"),
+                      str(tmp_path / "state"), str(tmp_path / "ck"))
+    expected = split_records(repaired_records(logs, ("record_time", "seq")))
+    assert rows_of_spark(read_traffic_split(spark, str(tmp_path / "out"))) == rows_of_spark(expected)
+    assert os.path.exists(tmp_path / "state" / "_snapshots" / "anchors")
