@@ -29,6 +29,14 @@ def read_app_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TABLE_PARTITION = "table_name"
+_PARTITIONED_BY_TABLE: dict[str, bool] = {}
+
+
+def _landed_by_table(spark: SparkSession, path: str) -> bool:
+    """Whether a change log is landed partitioned by table (looked up once per path)."""
+    if path not in _PARTITIONED_BY_TABLE:
+        _PARTITIONED_BY_TABLE[path] = TABLE_PARTITION in spark.read.parquet(path).columns
+    return _PARTITIONED_BY_TABLE[path]
 
 
 def read_changes(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,8 +48,7 @@ def read_changes(spark: SparkSession, folder: str, name: str) -> DataFrame:
     scan to those partitions; otherwise it is ``source['table']``.
     """
     path = table_path(folder, name)
-    landed = spark.read.parquet(path)
-    if TABLE_PARTITION in landed.columns:
+    if _landed_by_table(spark, path):
         return spark.read.schema(f"{CHANGE_SCHEMA}, {TABLE_PARTITION} string").parquet(path)
     df = spark.read.schema(CHANGE_SCHEMA).parquet(path)
     return df.withColumn(TABLE_PARTITION, F.col("source")["table"])
