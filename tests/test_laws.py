@@ -12,7 +12,7 @@ from tidemart.jobs import JOBS
 
 
 def naive_tokens(text, words):
-    """Character-by-character reference: NFKC, lower case, letter/digit runs, longest Han match."""
+    """Character-by-character tokenizer: NFKC, lower case, letter/digit runs, longest Han match."""
     text = unicodedata.normalize("NFKC", text).lower()
     longest = max(len(w) for w in words)
 
@@ -40,7 +40,7 @@ def naive_tokens(text, words):
     return out
 
 
-def test_search_tokens_match_naive_reference(spark):
+def test_search_tokens_match_naive_tokenizer(spark):
     folder = sf_folder("sf0.01")
     con = duckdb.connect()
     files = con.execute(f"SELECT path, content FROM '{folder}/word_files.parquet'").fetchall()
