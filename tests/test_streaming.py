@@ -33,7 +33,7 @@ def test_cart_state_stream_across_restart(spark, tmp_path):
     def publish(i):
         src = os.path.join(staging, f"seg{i}")
         name = [f for f in os.listdir(src) if f.endswith(".parquet")][0]
-        os.link(os.path.join(src, name), topic / f"trade_changes-{i}.parquet")
+        os.symlink(os.path.join(src, name), topic / f"trade_changes-{i}.parquet")
 
     table, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
     for i in (1, 2):
@@ -59,7 +59,7 @@ def test_login_stream_independent_of_batches(spark, tmp_path):
     for i in (1, 2, 3):
         src = os.path.join(staging, f"seg{i}")
         name = [f for f in os.listdir(src) if f.endswith(".parquet")][0]
-        os.link(os.path.join(src, name), topic / f"app_log-{i}.parquet")
+        os.symlink(os.path.join(src, name), topic / f"app_log-{i}.parquet")
         if i == 2:
             run_summary(spark, "login", app_log_stream(spark, str(topic)), str(tmp_path / "out"),
                         str(tmp_path / "state"), str(tmp_path / "ck"))
@@ -67,7 +67,7 @@ def test_login_stream_independent_of_batches(spark, tmp_path):
                 str(tmp_path / "state"), str(tmp_path / "ck"))
     whole = tmp_path / "whole"
     whole.mkdir()
-    os.link(os.path.join(sf_folder("sf0.01"), "app_log.parquet"), whole / "app_log.parquet")
+    os.symlink(os.path.join(sf_folder("sf0.01"), "app_log.parquet"), whole / "app_log.parquet")
     run_summary(spark, "login", app_log_stream(spark, str(whole)), str(tmp_path / "out1"),
                 str(tmp_path / "state1"), str(tmp_path / "ck1"))
     assert rows_of_spark(read_login(spark, str(tmp_path / "out"))) == rows_of_spark(
@@ -94,7 +94,7 @@ def test_dimension_stream_with_rule_changes_between_batches(spark, tmp_path):
     for i in (1, 2, 3, 4):
         src = os.path.join(staging, f"seg{i}")
         name = [f for f in os.listdir(src) if f.endswith(".parquet")][0]
-        os.link(os.path.join(src, name), topic / f"changes-{i}.parquet")
+        os.symlink(os.path.join(src, name), topic / f"changes-{i}.parquet")
         if i == 2:
             run()
     run()
@@ -116,7 +116,7 @@ def test_log_split_stream_across_batches_and_snapshots(spark, tmp_path, monkeypa
     for i in range(1, 6):
         src = os.path.join(staging, f"seg{i}")
         name = [f for f in os.listdir(src) if f.endswith(".parquet")][0]
-        os.link(os.path.join(src, name), topic / f"app_log-{i}.parquet")
+        os.symlink(os.path.join(src, name), topic / f"app_log-{i}.parquet")
         if i == 3:
             run_traffic_split(spark, app_log_stream(spark, str(topic)), str(tmp_path / "out"),
                               str(tmp_path / "state"), str(tmp_path / "ck"))

@@ -19,6 +19,11 @@ def integer(text: Column) -> Column:
     return F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("bigint"))
 
 
+def line_amount(count: Column, price: Column) -> Column:
+    """Count times price as decimal(33,4); null if the count is too large to be money."""
+    return count.try_cast(MONEY) * price
+
+
 def integer_or_zero(text: Column) -> Column:
     return F.coalesce(integer(text), F.lit(0).cast("bigint"))
 

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.operators.cdc import CHANGE_OPS, row_image, source_db, source_ms, source_table
-from tidemart.operators.joins import broadcast_if_small
 from tidemart.operators.rules import current_dim_rules, keep_columns
+from tidemart.sources.tables import TABLE_PARTITION
 
 SHOP_DB = "shop"
 DELETE_MARK = "\u0000delete"
@@ -35,10 +35,12 @@ def routed_dim_events(changes: DataFrame, rules: DataFrame) -> DataFrame:
     ``cells`` (the listed, non-empty image values).
     """
     ev = changes.filter((source_db() == F.lit(SHOP_DB)) & F.col("op").isin(*CHANGE_OPS))
-    ev = ev.select(source_table().alias("source_table"), "op", "seq",
+    # the partition column of a change log landed by table lets the rules prune the scan
+    table = F.col(TABLE_PARTITION) if TABLE_PARTITION in changes.columns else source_table()
+    ev = ev.select(table.alias("source_table"), "op", "seq",
                    source_ms().alias("sts"), row_image().alias("image"))
     accepted = rules.filter("accepted").select("source_table", "sink_table", "sink_row_key", "columns")
-    ev = ev.join(broadcast_if_small(accepted), "source_table")
+    ev = ev.join(F.broadcast(accepted), "source_table")  # one rule per shop table, whatever the data's size
     row_key = F.element_at(F.col("image"), F.col("sink_row_key"))
     ev = ev.filter(F.col("image").isNotNull() & (F.size("image") > 0)).withColumn("row_key", row_key)
     ev = ev.filter(F.col("row_key").isNotNull())

@@ -28,8 +28,26 @@ FIELDS = {"common": TEXT_MAP, "page": TEXT_MAP, "start": TEXT_MAP, "err": TEXT_M
           "displays": f"array<{TEXT_MAP}>", "actions": f"array<{TEXT_MAP}>"}
 
 
+JSON_OPTIONS = {"allowSingleQuotes": "false"}
+# A number with a fraction or an exponent, after anything outside it that isn't inside a text.
+LOSSY_NUMBER = r"[:\[,]\s*-?[0-9]+(\.[0-9]|[eE])"
+NUMBER_OUTSIDE_TEXT = (r'\G((?:[^"]|"(?:[^"\\]|\\.)*+")*?[:\[,]\s*)'
+                       r'(-?[0-9]+(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+))(?=\s*[,}\]])')
+
+
+def exact_numbers(value: Column) -> Column:
+    """The record with fractions and exponents quoted, so that parsing keeps their text (``10.50``, ``1.0E3``)."""
+    return F.when(value.rlike(LOSSY_NUMBER), F.regexp_replace(value, NUMBER_OUTSIDE_TEXT, '$1"$2"')).otherwise(value)
+
+
+def is_one_object(value: Column) -> Column:
+    """Whether the text is one JSON object and nothing else: as an array's content it makes one element."""
+    one = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<struct<ts:string>>", JSON_OPTIONS)
+    return F.coalesce((F.size(one) == 1) & one[0].isNotNull() & value.rlike(r"\}\s*$") & value.rlike(r"^\s*\{"), F.lit(False))
+
+
 def _variant_field(path: str, data_type: str) -> Column:
-    return F.expr(f"try_variant_get(try_parse_json(value), '{path}', '{data_type}')")
+    return F.expr(f"try_variant_get(try_parse_json(exact), '{path}', '{data_type}')")
 
 
 def distinct_records(app_log: DataFrame) -> DataFrame:
@@ -50,14 +68,14 @@ def parse_records(records: DataFrame) -> DataFrame:
     variant, which decides exactly whether it is an object and reads each
     field on its own; only those rare rows pay for the second parse.
     """
-    typed = records.withColumn("_j", F.from_json(F.col("value"), LOG_SCHEMA,
-                                                 {"columnNameOfCorruptRecord": "_corrupt"}))
+    typed = records.withColumn("exact", exact_numbers(F.col("value"))).withColumn(
+        "_one", is_one_object(F.col("value"))).withColumn(
+        "_j", F.from_json(F.when(F.col("_one"), F.col("exact")), LOG_SCHEMA, JSON_OPTIONS | {"columnNameOfCorruptRecord": "_corrupt"}))
     fast = F.col("_j").isNotNull() & F.col("_j")["_corrupt"].isNull()
-    is_object = F.when(fast, F.lit(True)).otherwise(
-        F.coalesce(F.expr("try_variant_get(try_parse_json(value), '$', 'map<string,variant>') is not null"),
-                   F.lit(False)))
-    ts = F.when(fast, number_ms(F.col("_j")["ts"])).otherwise(_variant_field("$.ts", "bigint"))
-    fields = [F.when(fast, F.col("_j")[name]).otherwise(_variant_field(f"$.{name}", dtype)).alias(name)
+    is_object = F.col("_one") & (fast | F.coalesce(
+        F.expr("try_variant_get(try_parse_json(exact), '$', 'map<string,variant>') is not null"), F.lit(False)))
+    ts = F.when(fast, number_ms(F.col("_j")["ts"])).when(F.col("_one"), number_ms(_variant_field("$.ts", "string")))
+    fields = [F.when(fast, F.col("_j")[name]).when(F.col("_one"), _variant_field(f"$.{name}", dtype)).alias(name)
               for name, dtype in FIELDS.items()]
     out = typed.select("seq", "record_time", "value", is_object.alias("is_object"), ts.alias("ts"), *fields)
     return out.withColumn("mid", F.col("common")["mid"])
@@ -91,8 +109,8 @@ def new_visitor_anchor(records: DataFrame, order: tuple[str, ...] = ("ts", "seq"
 
 def narrow_records(records: DataFrame) -> DataFrame:
     """``seq, record_time, mid, is_new, ts`` of landed records that have a device id and a time."""
-    j = F.from_json(F.col("value"), ANCHOR_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    parsed = records.filter(F.col("value").isNotNull()).select("seq", "record_time", j.alias("_j"))
+    j = F.from_json(F.col("value"), ANCHOR_SCHEMA, JSON_OPTIONS | {"columnNameOfCorruptRecord": "_corrupt"})
+    parsed = records.filter(is_one_object(F.col("value"))).select("seq", "record_time", j.alias("_j"))
     keyed = parsed.filter(F.col("_j").isNotNull() & F.col("_j")["_corrupt"].isNull()).select(
         "seq", "record_time", F.col("_j")["common"]["mid"].alias("mid"),
         F.col("_j")["common"]["is_new"].alias("is_new"), number_ms(F.col("_j")["ts"]).alias("ts"))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tidemart.operators.cdc import CHANGE_OPS, canonical_map, row_image, source_db, source_ms, source_table, table_filter
 from tidemart.operators.dims import SHOP_DB
-from tidemart.operators.joins import broadcast_if_small
 from tidemart.operators.rules import fact_rule_versions, keep_columns
 from tidemart.session import use_warehouse_clock
 from tidemart.sources.tables import read_config_changes, read_shop_changes, read_trade_changes
@@ -65,7 +64,7 @@ def routed_facts(trade: DataFrame, config_changes: DataFrame) -> DataFrame:
     ev = trade.filter(source_db() == F.lit(SHOP_DB)).select(
         "seq", source_table().alias("source_table"), "op", "ts_ms", row_image().alias("image"),
         F.when(F.col("op") == "r", F.lit("c")).otherwise(F.col("op")).alias("match_op"))
-    v = broadcast_if_small(versions.filter(~F.col("removed")))
+    v = F.broadcast(versions.filter(~F.col("removed")))  # one row per edit of a rule
     cond = ((ev["source_table"] == v["source_table"]) & (ev["match_op"] == v["rule_op"])
             & (ev["ts_ms"] >= v["valid_from"]) & (v["valid_to"].isNull() | (ev["ts_ms"] < v["valid_to"])))
     j = ev.join(v, cond)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.functions.times import ms_compact_date, parse_time, ts_date
-from tidemart.functions.values import integer, integer_or_zero, money
+from tidemart.functions.values import integer, line_amount, integer_or_zero, money
 from tidemart.operators.cdc import (changed_from_to, latest_by, row_image, source_db,
                                     source_table, table_events)
 from tidemart.operators.dims import dim_columns, maintain_dimensions
@@ -84,7 +84,7 @@ def order_lines(trade: DataFrame) -> DataFrame:
         "id", a["order_id"].alias("order_id"), a["sku_id"].alias("sku_id"), a["sku_name"].alias("sku_name"),
         ts_date(create_time).alias("date_id"), create_time.alias("create_time"),
         sku_num.alias("sku_num"),
-        (sku_num.cast("decimal(16,2)") * money(a["order_price"])).alias("split_original_amount"),
+        line_amount(sku_num, money(a["order_price"])).alias("split_original_amount"),
         money(a["split_activity_amount"]).alias("split_activity_amount"),
         money(a["split_coupon_amount"]).alias("split_coupon_amount"),
         money(a["split_total_amount"]).alias("split_total_amount"),
@@ -253,7 +253,7 @@ def cart_state_cells(cart_events: DataFrame) -> DataFrame:
     pos = F.struct(F.col("ts_ms"), F.col("seq"))
     cols = []
     for c in CART_INT_COLUMNS:
-        cols += [integer_or_zero(after(c)).cast("int").alias(c), pos.alias(f"{c}_pos")]
+        cols += [F.coalesce(integer(after(c)).try_cast("int"), F.lit(0)).alias(c), pos.alias(f"{c}_pos")]
     for c in CART_TEXT_COLUMNS:
         cols += [after(c).alias(c), F.when(after(c).isNotNull(), pos).alias(f"{c}_pos")]
     return cart_events.select(after("id").alias("id"), ms_compact_date(F.col("ts_ms")).alias("ds"), "ts_ms", *cols)

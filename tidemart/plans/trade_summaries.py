@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidemart.functions.times import day_number, window_labels, window_start_ms
 from tidemart.functions.values import zero_if_null
 from tidemart.operators.dims import dim_columns
+from tidemart.session import checkpoint_root
 from tidemart.plans.trade_facts import dimensions_of, trade_changes_of, cart_additions, order_lines
 
 CART_WINDOW_MS = 2_000
@@ -19,6 +20,10 @@ PROVINCE_WINDOW_MS = 4_000
 SKU_WINDOW_MS = 10_000
 
 
+SKU_TABLES = ["dim_sku_info", "dim_spu_info", "dim_base_trademark", "dim_base_category3", "dim_base_category2",
+              "dim_base_category1"]
+
+
 def province_names(dims: DataFrame) -> DataFrame:
     return dim_columns(dims, "dim_base_province", "province_id", {"province_name": "name"})
 
@@ -26,8 +31,11 @@ def province_names(dims: DataFrame) -> DataFrame:
 def sku_dimension(dims: DataFrame) -> DataFrame:
     """The SKU dimension flattened with SPU, trademark and the three category levels.
 
-    Missing rows or cells leave the dependent columns null (left joins).
+    Missing rows or cells leave the dependent columns null (left joins). The change log is
+    folded once for all six tables; the checkpoint holds catalog rows only.
     """
+    checkpoint_root(dims.sparkSession)
+    dims = dims.filter(F.col("sink_table").isin(SKU_TABLES)).checkpoint()
     sku = dim_columns(dims, "dim_sku_info", "sku_id", {
         "sku_name": "sku_name", "spu_id": "spu_id", "trademark_id": "tm_id", "category3_id": "category3_id"})
     spu = dim_columns(dims, "dim_spu_info", "spu_id", {"spu_name": "spu_name"})

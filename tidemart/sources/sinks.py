@@ -52,7 +52,7 @@ def upsert_view(records: DataFrame, key: str, value_columns: list[str], order: l
     A record whose value columns are all null is a tombstone.
     """
     latest = records.groupBy(key).agg(F.max_by(F.struct(*value_columns), F.struct(*order)).alias("v"))
-    live = F.coalesce(*[F.col("v")[c].isNotNull() for c in value_columns])
+    live = F.coalesce(*[F.col("v")[c].cast("string") for c in value_columns]).isNotNull()
     return latest.filter(live).select(key, "v.*")
 
 

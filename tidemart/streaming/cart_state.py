@@ -26,7 +26,9 @@ BATCH_LOG = "_merged_batches"
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # anything else would restart from nothing
+            raise
         return None
 
 

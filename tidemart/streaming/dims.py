@@ -34,7 +34,9 @@ RULE_FIELDS = ["sink_table", "sink_columns", "sink_row_key", "accepted"]
 def _stored_cells(spark: SparkSession, table: str) -> DataFrame | None:
     try:
         return spark.read.parquet(f"{table}/cells")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # anything else would restart from nothing
+            raise
         return None
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.functions.times import window_start_ms
-from tidemart.functions.values import integer, money
+from tidemart.functions.values import integer, line_amount, money
 from tidemart.operators.arrival import is_late, watermark_before
 from tidemart.operators.cdc import source_table
 from tidemart.plans.trade_summaries import PROVINCE_WINDOW_MS, SKU_WINDOW_MS, province_orders, sku_orders
@@ -51,7 +51,7 @@ def line_order_versions(changes: DataFrame, bound_ms: int = LINE_BOUND_MS, delay
     sku_num = integer(F.col("sku_num_text"))
     return first.select(
         "id", "order_id", "sku_id", "province_id", "ts_ms", "capture_ms", "line_seq",
-        (sku_num.cast("decimal(16,2)") * money(F.col("price_text"))).alias("split_original_amount"),
+        line_amount(sku_num, money(F.col("price_text"))).alias("split_original_amount"),
         money(F.col("act_text")).alias("split_activity_amount"),
         money(F.col("coupon_text")).alias("split_coupon_amount"),
         money(F.col("total_text")).alias("split_total_amount"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.functions.times import parse_time, ts_date
-from tidemart.functions.values import integer, money
+from tidemart.functions.values import integer, line_amount, money
 from tidemart.operators.cdc import row_image, source_db, source_ms, source_table
 from tidemart.plans.trade_facts import COMMENT_WINDOW_MS, LINE_COLUMNS, UNKNOWN_NAME, dictionary, lookup
 from tidemart.streaming.runner import run_until_caught_up
@@ -73,7 +73,7 @@ def order_line_versions(changes: DataFrame, bound_ms: int = LINE_BOUND_MS, delay
         "id", "order_id", "user_id", "sku_id", "sku_name", "province_id", "activity_id", "activity_rule_id",
         "coupon_id", ts_date(create_time).alias("date_id"), create_time.alias("create_time"),
         sku_num.alias("sku_num"),
-        (sku_num.cast("decimal(16,2)") * money(F.col("price_text"))).alias("split_original_amount"),
+        line_amount(sku_num, money(F.col("price_text"))).alias("split_original_amount"),
         money(F.col("act_text")).alias("split_activity_amount"),
         money(F.col("coupon_text")).alias("split_coupon_amount"),
         money(F.col("total_text")).alias("split_total_amount"), "ts_ms",
