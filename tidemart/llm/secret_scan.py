@@ -101,7 +101,7 @@ def random_spans(text: Column, ratios: list[float], least_mean: float) -> Column
     return F.filter(spans, lambda s: score(F.substring(text, s["start"] + 1, s["end"] - s["start"])) >= least_mean)
 
 
-def find_secrets(docs: DataFrame, ratios: list[float], text_column: str = "text", least_mean: float = 1.0,
+def find_secrets(docs: DataFrame, ratios: list[float], text_column: str = "text", least_mean: float = 1.75,
                  output: str = "secret_spans") -> DataFrame:
     """Add a column with every secret's span: ``start, rank, end, kind``, sorted by start.
 
