@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +41,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _state(stars: DataFrame) -> tuple:
     """Changes whenever the set of links does (but for a chance of 2^-64)."""
     return tuple(stars.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Reduce links that one task has found to one per node: to the smallest node that it is connected to."""
+    nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    i, j = place[:len(a)], place[len(a):]
+    least = np.arange(len(nodes))
+    while True:
+        before = least.copy()
+        np.minimum.at(least, i, least[j])
+        np.minimum.at(least, j, least[i])
+        least = least[least]
+        if (least == before).all():
+            return nodes, nodes[least]

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.llm.components import connected_components
+from tidemart.llm.components import connected_components, spanning_links
 from tidemart.llm.rows import ROW, identified, python_ready, stored
 
 BITS = 64
@@ -108,7 +108,7 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple
 
 
 def colliding_pairs(emitted: DataFrame, radius: int, crowd: int) -> DataFrame:
-    """Verified pairs ``a, b`` of fingerprints with a variant in common.
+    """Links ``a, b`` that connect what the verified pairs of fingerprints with a variant in common connect.
 
     A variant shared by over ``crowd`` fingerprints isn't compared pair by pair: each of them
     comes out once with a null ``b``, to be linked by ``link_crowded``.
@@ -119,7 +119,7 @@ def colliding_pairs(emitted: DataFrame, radius: int, crowd: int) -> DataFrame:
             run_of = np.cumsum(first) - 1
             size = np.bincount(run_of)[run_of]
             crowded = np.unique(prints[size > crowd])
-            pairs = [(crowded, np.ones(len(crowded), bool), crowded)]
+            pairs = [(prints[:0], prints[:0])]
             small = np.flatnonzero((size > 1) & (size <= crowd))
             for step in range(1, crowd):
                 left = small[:-step] if len(small) > step else small[:0]
@@ -129,11 +129,11 @@ def colliding_pairs(emitted: DataFrame, radius: int, crowd: int) -> DataFrame:
                     break
                 a, b = prints[left[together]], prints[right[together]]
                 near = np.bitwise_count((a ^ b).view(np.uint64)) <= radius
-                pairs.append((a[near], np.zeros(int(near.sum()), bool), b[near]))
-            a, none, b = (np.concatenate(x) for x in zip(*pairs))
-            if len(a):
-                found = np.unique(np.stack([a, b, none.astype(np.int64)]), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1], mask=found[2] > 0)], names=["a", "b"])
+                pairs.append((a[near], b[near]))
+            a, b = spanning_links(*(np.concatenate(x) for x in zip(*pairs)))
+            a, b = a[a != b], b[a != b]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([a, crowded])), pa.concat_arrays([pa.array(b), pa.nulls(len(crowded), pa.int64())])], names=["a", "b"])
 
     return (emitted.repartition("part", "variant").sortWithinPartitions("part", "variant", "fingerprint")
             .mapInArrow(run, "a long, b long"))

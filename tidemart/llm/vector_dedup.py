@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.llm.components import connected_components
+from tidemart.llm.components import connected_components, spanning_links
 from tidemart.llm.rows import ROW, identified, python_ready, stored
 
 STEP = 8  # dimensions that are added between two tests of the bound
@@ -113,20 +113,6 @@ def close_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, least: float) ->
     return i[near], j[near]
 
 
-def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each node of some links with the smallest node it is connected to."""
-    nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
-    i, j = place[:len(a)], place[len(a):]
-    least = np.arange(len(nodes))
-    while True:
-        before = least.copy()
-        np.minimum.at(least, i, least[j])
-        np.minimum.at(least, j, least[i])
-        least = least[least]
-        if (least == before).all():
-            return nodes, nodes[least]
-
-
 def compare_tiles(tiles: DataFrame, axes: np.ndarray, least: float) -> DataFrame:
     """``node, links, tied``: the weight of each node's partners in a pair of tiles, and a node it is connected to.
 
