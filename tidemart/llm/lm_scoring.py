@@ -18,13 +18,17 @@ from tidemart.llm.rows import ROW, identified, python_ready, stored
 END = b" "  # the end of a text; no word has a space in it
 PROBES = 6
 BITS_PER_ENTRY = 9  # with 6 probes about 1 in 75 absent entries is held to be present
-#: Least counts of the levels: every number up to 4, then steps of a quarter.
-LEVELS = np.unique(np.concatenate([[1, 2, 3], np.ceil(4 * 1.25 ** np.arange(150))]))
+#: Least counts of the levels: every number up to 4, then steps of two fifths.
+LEVELS = np.unique(np.concatenate([[1, 2, 3], np.ceil(4 * 1.4 ** np.arange(100))]))
 #: The count that a level stands for: the middle of those that it covers.
 COUNTS = np.concatenate([[0.0], (LEVELS[:-1] + LEVELS[1:] - 1) / 2, LEVELS[-1:]])
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
+#: Keys have 48 bits: the chance that two are equal stays far below the filter's own error.
+KEY_BYTES, KEY_SHIFT = 6, np.uint64(16)
+
+
 def tokens_of(text: str | None) -> list[bytes]:
     """Words parted by ASCII white space, A-Z in lower case, then ``END``."""
     return [*(text or "").encode().lower().split(), END]
@@ -35,6 +39,22 @@ def mix(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(29))
 
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys byte by byte, the way in which they compress best."""
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].T.tobytes()
+
+
+def unpack_keys(data: bytes) -> np.ndarray:
+    keys = np.zeros((len(data) // KEY_BYTES, 8), np.uint8)
+    keys[:, :KEY_BYTES] = np.frombuffer(data, np.uint8).reshape(KEY_BYTES, -1).T
+    return keys.view("<u8").ravel()
+
+
+def block_of(keys: np.ndarray, blocks: int) -> np.ndarray:
+    """The filter block of each key. Blocks are ranges of keys, so sorted keys use one after another."""
+    return ((keys >> np.uint64(16)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
+
+
 def numbered(texts: list[list[bytes]]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """Distinct tokens of some texts, their 64-bit hashes, and all tokens as positions in the first list."""
     seen: dict[bytes, int] = {}
@@ -50,7 +70,7 @@ def pair_keys(hashes: np.ndarray, places: np.ndarray, lengths: list[int]) -> np.
     previous = hashes[before]
     starts = np.cumsum([0, *lengths[:-1]])
     previous[starts] = np.uint64(xxhash.xxh64_intdigest(END, 7))
-    return mix(previous * _A + own)
+    return mix(previous * _A + own) >> KEY_SHIFT
 
 
 @dataclass
@@ -61,9 +81,13 @@ class CountFilter:
     bits: np.ndarray
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """The level of each key, 0 for an absent one: probe 1, 2, ... until an entry is missing."""
+        """The level of each key, 0 for an absent one: probe 1, 2, ... until an entry is missing.
+
+        Repeated keys are looked up once, in sorted order, which keeps to one block at a time.
+        """
+        keys, place_of = np.unique(keys, return_inverse=True)
         found = np.zeros(len(keys), np.int64)
-        block = keys % np.uint64(len(self.starts) - 1)
+        block = block_of(keys, len(self.starts) - 1)
         start, size = self.starts[block], (self.starts[1:] - self.starts[:-1])[block]
         left = np.flatnonzero(size > 0)
         level = 0
@@ -75,15 +99,28 @@ class CountFilter:
                 present = present[(self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1) > 0]
             left = left[present]
             found[left] = level
-        return found
+        return found[place_of]
 
 
-def entry_bits(keys: np.ndarray, level: int | np.ndarray, size: np.ndarray) -> Iterator[np.ndarray]:
+def entry_bits(keys: np.ndarray, level: int, size: np.ndarray) -> Iterator[np.ndarray]:
     """The ``PROBES`` bits of the entry (key, level) in blocks of ``size`` bits."""
-    one = mix(keys + np.asarray(level).astype(np.uint64) * _A)
-    two = mix(one + _B) | np.uint64(1)
-    for i in range(PROBES):
-        yield ((one + np.uint64(i) * two) % size.astype(np.uint64)).astype(np.int64)
+    place = mix(keys + np.uint64(level * int(_A) & 0xFFFFFFFFFFFFFFFF))
+    step = place * _B | np.uint64(1)
+    size, half = size.astype(np.uint64), np.uint64(32)
+    for _ in range(PROBES):
+        yield ((place >> half) * size >> half).astype(np.int64)
+        place = place + step
+
+
+def packed_blocks(keys: np.ndarray, counts: np.ndarray, blocks: int) -> pa.RecordBatch:
+    """Rows ``block, keys, counts`` with the keys of each filter block in order."""
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order].astype("<u4")
+    block = block_of(keys, blocks)
+    cuts = np.flatnonzero(np.diff(block)) + 1
+    return pa.RecordBatch.from_arrays(
+        [pa.array(block[np.append(0, cuts)]), pa.array([pack_keys(k) for k in np.split(keys, cuts)], pa.binary()),
+         pa.array([c.tobytes() for c in np.split(counts, cuts)], pa.binary())], names=["block", "keys", "counts"])
 
 
 def build_filters(counted: DataFrame, blocks: int, max_bytes: int, entry: float = BITS_PER_ENTRY) -> list[tuple[int, int, DataFrame]]:
@@ -93,7 +130,7 @@ def build_filters(counted: DataFrame, blocks: int, max_bytes: int, entry: float
     Returns runs of blocks, each at most ``max_bytes`` in size (or one block): first, end, and their table.
     """
     def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        keys = np.concatenate([np.frombuffer(k, "<u8") for k in rows["keys"]])
+        keys = np.concatenate([unpack_keys(k) for k in rows["keys"]])
         counts = np.concatenate([np.frombuffer(c, "<u4") for c in rows["counts"]])
         distinct, place = np.unique(keys, return_inverse=True)
         level = np.searchsorted(LEVELS, np.bincount(place, counts), side="right")
@@ -121,7 +158,7 @@ def collect_filter(table: DataFrame, blocks: int) -> CountFilter:
     return CountFilter(np.concatenate([[0], np.cumsum(sizes)]), np.frombuffer(bits or b"\0", np.uint8))
 
 
-def count_tokens(texts: DataFrame, flush: int = 2_000_000) -> DataFrame:
+def count_tokens(texts: DataFrame, flush: int = 300_000) -> DataFrame:
     """``token, n``: exact counts over one column of texts, added up in the tasks before the shuffle."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
@@ -140,7 +177,7 @@ def count_tokens(texts: DataFrame, flush: int = 2_000_000) -> DataFrame:
     return texts.mapInArrow(run, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def count_pairs(texts: DataFrame, blocks: int, flush: int = 4_000_000) -> DataFrame:
+def count_pairs(texts: DataFrame, blocks: int, flush: int = 2_000_000) -> DataFrame:
     """Packed counts of token pairs by filter block, added up in the tasks before the shuffle."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -158,19 +195,13 @@ def count_pairs(texts: DataFrame, blocks: int, flush: int = 4_000_000) -> DataFr
 
     def packed(keys: np.ndarray) -> pa.RecordBatch:
         keys, counts = np.unique(keys, return_counts=True)
-        block = (keys % np.uint64(blocks)).astype(np.int64)
-        order = np.argsort(block, kind="stable")
-        keys, counts, block = keys[order], counts[order].astype("<u4"), block[order]
-        cuts = np.flatnonzero(np.diff(block)) + 1
-        return pa.RecordBatch.from_arrays(
-            [pa.array(block[np.append(0, cuts)]), pa.array([k.tobytes() for k in np.split(keys, cuts)], pa.binary()),
-             pa.array([c.tobytes() for c in np.split(counts, cuts)], pa.binary())], names=["block", "keys", "counts"])
+        return packed_blocks(keys, counts, blocks)
 
     return texts.mapInArrow(run, "block long, keys binary, counts binary")
 
 
 def score_texts(docs: DataFrame, learn_from: Column, id_column: str = "doc_id", text_column: str = "text",
-                prior: float = 200.0, common: int = 100_000, max_filter_bytes: int = 256 << 20,
+                prior: float = 200.0, common: int = 1_000_000, max_filter_bytes: int = 256 << 20,
                 block_tokens: int = 1_000_000) -> DataFrame:
     """Score every text by a token-pair model of the rows where ``learn_from`` holds.
 
@@ -198,18 +229,14 @@ def score_texts(docs: DataFrame, learn_from: Column, id_column: str = "doc_id",
     blocks = total // block_tokens + 1
 
     def pack_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = np.fromiter((xxhash.xxh64_intdigest(t.as_py(), 7) for t in batch.column(0)), np.uint64, batch.num_rows)
+        for batch in (b for b in batches if b.num_rows):
+            keys = np.fromiter((xxhash.xxh64_intdigest(t.as_py(), 7) for t in batch.column(0)), np.uint64, batch.num_rows) >> KEY_SHIFT
             counts = np.minimum(batch.column(1).to_numpy(), 2 ** 32 - 1).astype("<u4")
-            block = keys % np.uint64(blocks)
-            for b in np.unique(block):
-                own = block == b
-                yield pa.RecordBatch.from_arrays([pa.array([int(b)]), pa.array([keys[own].tobytes()], pa.binary()),
-                                                  pa.array([counts[own].tobytes()], pa.binary())], names=["block", "keys", "counts"])
+            yield packed_blocks(keys, counts, blocks)
 
     packed = vocabulary.mapInArrow(pack_tokens, "block long, keys binary, counts binary")
     context = docs.sparkSession.sparkContext
-    entries = vocabulary.agg(F.sum(F.expr("least(n, 5 + ln(n / 4 + 1) / ln(1.25))"))).first()[0] or 1  # at least as many as there are
+    entries = vocabulary.agg(F.sum(F.expr("least(n, 5 + ln(n / 4 + 1) / ln(1.4))"))).first()[0] or 1  # at least as many as there are
     room = min(BITS_PER_ENTRY, (8 * max_filter_bytes - 8 * blocks) / entries)
     singles = context.broadcast(collect_filter(build_filters(packed, blocks, 2 * max_filter_bytes, room)[0][2], blocks))
     often = context.broadcast({bytes(r["token"]): r["n"] for r in vocabulary.where(F.col("n") * common > total).collect()})
@@ -225,11 +252,11 @@ def score_texts(docs: DataFrame, learn_from: Column, id_column: str = "doc_id",
                     lengths = [len(t) for t in texts]
                     starts = np.cumsum([0, *lengths[:-1]])
                     distinct, hashes, places = numbered(texts)
-                    one = COUNTS[singles.value.levels(hashes)]
+                    one = COUNTS[singles.value.levels(hashes >> KEY_SHIFT)]
                     keys = pair_keys(hashes, places, lengths)
                     before = np.roll(one[places], 1)
                     before[starts] = one[distinct.index(END)]
-                    own = keys % np.uint64(blocks)
+                    own = block_of(keys, blocks)
                     mine = (own >= first) & (own < end)
                     both = np.zeros(len(keys))
                     both[mine] = COUNTS[pairs.value.levels(keys[mine])]
@@ -244,10 +271,12 @@ def score_texts(docs: DataFrame, learn_from: Column, id_column: str = "doc_id",
                     counts = np.fromiter((often.value.get(t, 0) for t in distinct), np.int64, len(distinct))
                     frequent = counts[places] > 0
                     base = np.where(frequent, np.log10(counts[places] + unseen) - scale, 0)
-                    rare = [[distinct[p] for p in places[s:s + n][~frequent[s:s + n]]] for s, n in zip(starts, lengths)]
+                    known_in = np.add.reduceat(frequent.astype(np.int64), starts)
+                    ends = np.cumsum(np.subtract(lengths, known_in))
+                    rare = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()),
+                                                    pa.array(distinct, pa.binary()).take(pa.array(places[~frequent])))
                     yield pa.RecordBatch.from_arrays(
-                        [*columns, pa.array(lengths, pa.int64()), pa.array(np.add.reduceat(frequent.astype(np.int64), starts)),
-                         pa.array(np.add.reduceat(base, starts)), pa.array(rare, pa.list_(pa.binary()))], names=names)
+                        [*columns, pa.array(lengths, pa.int64()), pa.array(known_in), pa.array(np.add.reduceat(base, starts)), rare], names=names)
         return run
 
     names = [*ROW, id_column, "score", "n_tokens", "n_known", "base_score", "rare"]
@@ -261,10 +290,9 @@ def score_texts(docs: DataFrame, learn_from: Column, id_column: str = "doc_id",
         scored = part if scored is None else scored.union(part)
     scored = stored(scored, "lm-scores")
 
-    rare = (scored.select(*ROW, F.explode("rare").alias("token")).groupBy(*ROW, "token").agg(F.count("*").alias("times"))
-            .join(vocabulary, "token", "left")
-            .groupBy(*ROW).agg(F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("n_known"),
-                               F.sum(F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + unseen) - float(scale))).alias("base_score")))
+    rare = (scored.select(*ROW, F.explode("rare").alias("token")).join(vocabulary, "token", "left")
+            .groupBy(*ROW).agg(F.count("n").alias("n_known"),
+                               F.sum(F.log10(F.coalesce("n", F.lit(0)) + unseen) - float(scale)).alias("base_score")))
     parts = scored.select(*ROW, id_column, "score", "n_tokens", "n_known", "base_score").unionByName(rare, allowMissingColumns=True)
     return parts.groupBy(*ROW).agg(
         F.max(id_column).alias(id_column), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
