@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.llm.rows import ROW, identified, python_ready, stored
 
-END = b" "  # the end of a text; no word has a space in it
 PROBES = 6
 BITS_PER_ENTRY = 9  # with 6 probes about 1 in 75 absent entries is held to be present
 #: Least counts of the levels: every number up to 4, then steps of two fifths.
@@ -29,9 +28,10 @@ _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 KEY_BYTES, KEY_SHIFT = 6, np.uint64(16)
 
 
-def tokens_of(text: str | None) -> list[bytes]:
-    """Words parted by ASCII white space, A-Z in lower case, then ``END``."""
-    return [*(text or "").encode().lower().split(), END]
+def tokens_of(texts: pa.Array) -> pa.ListArray:
+    """Each text's words, parted by ASCII white space and with A-Z in lower case, then an empty one for its end."""
+    plain = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(plain, ""), plain, pc.binary_join_element_wise(plain, "", " ")))
 
 
 def mix(keys: np.ndarray) -> np.ndarray:
@@ -55,22 +55,18 @@ def block_of(keys: np.ndarray, blocks: int) -> np.ndarray:
     return ((keys >> np.uint64(16)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
 
 
-def numbered(texts: list[list[bytes]]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """Distinct tokens of some texts, their 64-bit hashes, and all tokens as positions in the first list."""
-    seen: dict[bytes, int] = {}
-    places = np.fromiter((seen.setdefault(t, len(seen)) for text in texts for t in text), np.int64)
-    distinct = list(seen)
-    return distinct, np.fromiter((xxhash.xxh64_intdigest(t, 7) for t in distinct), np.uint64, len(distinct)), places
+def numbered(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct tokens of some texts, their 64-bit hashes, all tokens as positions among them, and each text's length."""
+    tokens = tokens_of(texts)
+    coded = tokens.flatten().dictionary_encode()
+    hashes = np.fromiter((xxhash.xxh64_intdigest(t, 7) for t in coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
+    return coded.dictionary, hashes, coded.indices.to_numpy(), pc.list_value_length(tokens).to_numpy().astype(np.int64)
 
 
-def pair_keys(hashes: np.ndarray, places: np.ndarray, lengths: list[int]) -> np.ndarray:
-    """A key for each token with the one before it; a text's first token follows an ``END``."""
-    before = np.roll(places, 1)
+def pair_keys(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A key for each token with the one before it; a text's first token follows the end of another."""
     own = hashes[places]
-    previous = hashes[before]
-    starts = np.cumsum([0, *lengths[:-1]])
-    previous[starts] = np.uint64(xxhash.xxh64_intdigest(END, 7))
-    return mix(previous * _A + own) >> KEY_SHIFT
+    return mix(np.roll(own, 1) * _A + own) >> KEY_SHIFT
 
 
 @dataclass
@@ -161,20 +157,26 @@ def collect_filter(table: DataFrame, blocks: int) -> CountFilter:
 def count_tokens(texts: DataFrame, flush: int = 300_000) -> DataFrame:
     """``token, n``: exact counts over one column of texts, added up in the tasks before the shuffle."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
+        held, size = [], 0
         for batch in batches:
-            for text in batch.column(0):
-                counts.update(tokens_of(text.as_py()))
-                if len(counts) > flush:
-                    yield packed(counts)
-                    counts = Counter()
-        yield packed(counts)
+            for at in range(0, batch.num_rows, 1000):
+                counted = tokens_of(batch.column(0).slice(at, 1000)).flatten().value_counts()
+                held.append(pa.RecordBatch.from_arrays(counted.flatten(), names=["token", "n"]))
+                size += len(counted)
+                if size > 4 * flush:
+                    held = added(held)
+                    size = sum(len(h) for h in held)
+                    if size > flush:
+                        yield from held
+                        held, size = [], 0
+        if held:
+            yield from added(held)
 
-    def packed(counts: Counter[bytes]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())],
-                                          names=["token", "n"])
+    def added(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(held).group_by("token", use_threads=False).aggregate([("n", "sum")])
+        return table.select(["token", "n_sum"]).rename_columns(["token", "n"]).to_batches()
 
-    return texts.mapInArrow(run, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(run, "token string, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
 def count_pairs(texts: DataFrame, blocks: int, flush: int = 2_000_000) -> DataFrame:
@@ -183,9 +185,8 @@ def count_pairs(texts: DataFrame, blocks: int, flush: int = 2_000_000) -> DataFr
         held, size = [], 0
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
-                texts = [tokens_of(t.as_py()) for t in batch.column(0).slice(at, 1000)]
-                _, hashes, places = numbered(texts)
-                held.append(pair_keys(hashes, places, [len(t) for t in texts]))
+                _, hashes, places, _ = numbered(batch.column(0).slice(at, 1000))
+                held.append(pair_keys(hashes, places))
                 size += len(held[-1])
                 if size > flush:
                     yield packed(np.concatenate(held))
@@ -230,7 +231,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_column: str = "doc_id",
 
     def pack_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for b in batches if b.num_rows):
-            keys = np.fromiter((xxhash.xxh64_intdigest(t.as_py(), 7) for t in batch.column(0)), np.uint64, batch.num_rows) >> KEY_SHIFT
+            keys = np.fromiter((xxhash.xxh64_intdigest(t, 7) for t in batch.column(0).to_pylist()), np.uint64, batch.num_rows) >> KEY_SHIFT
             counts = np.minimum(batch.column(1).to_numpy(), 2 ** 32 - 1).astype("<u4")
             yield packed_blocks(keys, counts, blocks)
 
@@ -239,7 +240,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_column: str = "doc_id",
     entries = vocabulary.agg(F.sum(F.expr("least(n, 5 + ln(n / 4 + 1) / ln(1.4))"))).first()[0] or 1  # at least as many as there are
     room = min(BITS_PER_ENTRY, (8 * max_filter_bytes - 8 * blocks) / entries)
     singles = context.broadcast(collect_filter(build_filters(packed, blocks, 2 * max_filter_bytes, room)[0][2], blocks))
-    often = context.broadcast({bytes(r["token"]): r["n"] for r in vocabulary.where(F.col("n") * common > total).collect()})
+    often = context.broadcast({r["token"]: r["n"] for r in vocabulary.where(F.col("n") * common > total).collect()})
     unseen, scale = 0.1, np.log10(total + 0.1 * (size + 1))
     source = identified(docs, id_column, text_column)
 
@@ -248,14 +249,11 @@ def score_texts(docs: DataFrame, learn_from: Column, id_column: str = "doc_id",
             for whole in batches:
                 for at in range(0, whole.num_rows, 1000):
                     batch = whole.slice(at, 1000)
-                    texts = [tokens_of(t.as_py()) for t in batch.column(3)]
-                    lengths = [len(t) for t in texts]
-                    starts = np.cumsum([0, *lengths[:-1]])
-                    distinct, hashes, places = numbered(texts)
+                    distinct, hashes, places, lengths = numbered(batch.column(3))
+                    starts = np.cumsum(lengths) - lengths
                     one = COUNTS[singles.value.levels(hashes >> KEY_SHIFT)]
-                    keys = pair_keys(hashes, places, lengths)
+                    keys = pair_keys(hashes, places)
                     before = np.roll(one[places], 1)
-                    before[starts] = one[distinct.index(END)]
                     own = block_of(keys, blocks)
                     mine = (own >= first) & (own < end)
                     both = np.zeros(len(keys))
@@ -266,23 +264,23 @@ def score_texts(docs: DataFrame, learn_from: Column, id_column: str = "doc_id",
                     columns = [*batch.columns[:3], pa.array(np.add.reduceat(logs, starts))]
                     if first:  # the exact part is done with the first slice
                         nothing = [pa.array([0] * batch.num_rows, t) for t in (pa.int64(), pa.int64(), pa.float64())]
-                        yield pa.RecordBatch.from_arrays([*columns, *nothing, pa.nulls(batch.num_rows, pa.list_(pa.binary()))], names=names)
+                        yield pa.RecordBatch.from_arrays([*columns, *nothing, pa.nulls(batch.num_rows, pa.list_(pa.string()))], names=names)
                         continue
-                    counts = np.fromiter((often.value.get(t, 0) for t in distinct), np.int64, len(distinct))
+                    counts = np.fromiter((often.value.get(t, 0) for t in distinct.to_pylist()), np.int64, len(distinct))
                     frequent = counts[places] > 0
                     base = np.where(frequent, np.log10(counts[places] + unseen) - scale, 0)
                     known_in = np.add.reduceat(frequent.astype(np.int64), starts)
-                    ends = np.cumsum(np.subtract(lengths, known_in))
+                    ends = np.cumsum(lengths - known_in)
                     rare = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()),
-                                                    pa.array(distinct, pa.binary()).take(pa.array(places[~frequent])))
+                                                    distinct.take(pa.array(places[~frequent])))
                     yield pa.RecordBatch.from_arrays(
-                        [*columns, pa.array(lengths, pa.int64()), pa.array(known_in), pa.array(np.add.reduceat(base, starts)), rare], names=names)
+                        [*columns, pa.array(lengths), pa.array(known_in), pa.array(np.add.reduceat(base, starts)), rare], names=names)
         return run
 
     names = [*ROW, id_column, "score", "n_tokens", "n_known", "base_score", "rare"]
     kind = source.schema[id_column].dataType.simpleString()
     schema = (f"{ROW[0]} long, {ROW[1]} long, `{id_column}` {kind}, score double, n_tokens long, n_known long, "
-              "base_score double, rare array<binary>")
+              "base_score double, rare array<string>")
     scored = None
     for first, end, table in build_filters(count_pairs(training, blocks), blocks, max_filter_bytes):
         pairs = context.broadcast(collect_filter(table, blocks))
