@@ -1,8 +1,9 @@
 """The job registry and a command-line runner.
 
-``python -m tidemart.jobs <job> <input folder> <output folder> [--format parquet|json]``
-runs one job over the raw tables in the input folder and writes its result.
-Summaries are written as JSON lines without helper fields.
+``python -m tidemart.jobs <job> <input folder> <output folder> [--format parquet|json|upsert]``
+runs one job over the raw tables in the input folder and writes its result to a new
+folder. Jobs in ``ROUTES`` write one folder for each destination. With ``upsert``, the fact
+tables in ``KEYS`` are written as keyed records, ready for an upsert topic.
 """
 
 from __future__ import annotations
@@ -81,19 +82,32 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+#: The column that names the destination of each row.
+ROUTES = {"dwd_traffic_split": "stream", "dwd_routed_facts": "sink_table"}
+#: The key of each fact table that is published as an upsert topic.
+KEYS = {"dwd_order_detail": "id", "dwd_order_cancel": "id", "dwd_payment_success": "order_detail_id", "dwd_order_refund": "id",
+        "dwd_refund_success": "id", "dwd_comment": "id"}
+
+
 def main(argv: list[str] | None = None) -> None:
     from tidemart.session import build_session
-    from tidemart.sources.sinks import write_table
+    from tidemart.sources.sinks import upsert_records, write_table
 
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("input")
     parser.add_argument("output")
-    parser.add_argument("--format", default="parquet", choices=["parquet", "json"])
+    parser.add_argument("--format", default="parquet", choices=["parquet", "json", "upsert"])
     parser.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
+    if args.format == "upsert" and args.job not in KEYS:
+        parser.error(f"{args.job} has no key; these have one: {', '.join(KEYS)}")
     spark = build_session(args.master)
-    write_table(JOBS[args.job](spark, args.input), args.output, args.format)
+    result = JOBS[args.job](spark, args.input)
+    if args.format == "upsert":
+        write_table(upsert_records(result, KEYS[args.job]), args.output, "json")
+    else:
+        write_table(result, args.output, args.format, ROUTES.get(args.job))
 
 
 if __name__ == "__main__":

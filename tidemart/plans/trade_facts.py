@@ -57,13 +57,13 @@ def lookup(df: DataFrame, dic: DataFrame, code: str, name: str, how: str = "inne
 def order_lines(trade: DataFrame) -> DataFrame:
     """Order lines joined to their order, activity and coupon (one row per line id).
 
-    Every input is reduced to its latest version per key first. Activity and
-    coupon are keyed by line id like the lines, so those joins reuse the
-    lines' partitioning; only the order join shuffles (on order id).
+    Every version of a line is joined to its order first, then the latest joined one
+    counts: a version whose order is unknown never hides an earlier one. Activity and
+    coupon are keyed by line id like the latest lines, so those joins reuse their
+    partitioning.
     """
     lines = table_events(trade, "order_detail", ("c",)).select(
-        after("id").alias("id"), "after", "sts", "seq").filter(F.col("id").isNotNull())
-    lines = latest_by(lines, ["id"], ["sts", "seq"])
+        after("id").alias("id"), after("order_id").alias("order_id"), "after", "sts", "seq").filter(F.col("id").isNotNull())
     activity = table_events(trade, "order_detail_activity", ("c",)).select(
         after("order_detail_id").alias("id"), after("activity_id").alias("activity_id"),
         after("activity_rule_id").alias("activity_rule_id"), "sts", "seq").filter(F.col("id").isNotNull())
@@ -76,12 +76,13 @@ def order_lines(trade: DataFrame) -> DataFrame:
         after("id").alias("order_id"), after("user_id").alias("user_id"),
         after("province_id").alias("province_id"), "sts", "seq").filter(F.col("order_id").isNotNull())
     orders = latest_by(orders, ["order_id"], ["sts", "seq"]).drop("sts", "seq")
+    lines = latest_by(lines.join(orders, "order_id"), ["id"], ["sts", "seq"])
 
     a = F.col("after")
     create_time = parse_time(a["create_time"])
     sku_num = integer(a["sku_num"])
     shaped = lines.select(
-        "id", a["order_id"].alias("order_id"), a["sku_id"].alias("sku_id"), a["sku_name"].alias("sku_name"),
+        "id", "order_id", "user_id", "province_id", a["sku_id"].alias("sku_id"), a["sku_name"].alias("sku_name"),
         ts_date(create_time).alias("date_id"), create_time.alias("create_time"),
         sku_num.alias("sku_num"),
         line_amount(sku_num, money(a["order_price"])).alias("split_original_amount"),
@@ -89,9 +90,7 @@ def order_lines(trade: DataFrame) -> DataFrame:
         money(a["split_coupon_amount"]).alias("split_coupon_amount"),
         money(a["split_total_amount"]).alias("split_total_amount"),
         F.col("sts").alias("ts_ms"))
-    joined = (shaped.join(activity, "id", "left").join(coupon, "id", "left")
-              .join(orders, "order_id", "inner"))
-    return joined.select(*LINE_COLUMNS)
+    return shaped.join(activity, "id", "left").join(coupon, "id", "left").select(*LINE_COLUMNS)
 
 
 def _cancellations(trade: DataFrame) -> DataFrame:
@@ -136,11 +135,13 @@ def payment_success(trade: DataFrame, dims: DataFrame) -> DataFrame:
 
 
 def refund_requests(trade: DataFrame, dims: DataFrame) -> DataFrame:
-    """Refund requests with the order's province and the refund type and reason names."""
+    """Refund requests with the order's province and the refund type and reason names.
+
+    Of a request's versions the latest that finds its order and both names counts.
+    """
     dic = dictionary(dims)
     refunds = table_events(trade, "order_refund_info", ("c",)).select(
         after("id").alias("id"), "after", "sts", "seq").filter(F.col("id").isNotNull())
-    refunds = latest_by(refunds, ["id"], ["sts", "seq"])
     updates = table_events(trade, "order_info", ("u",)).filter(
         after("order_status") == F.lit(ORDER_REFUND_REQUESTED)).select(
         after("id").alias("order_id"), after("province_id").alias("province_id"), "sts", "seq")
@@ -152,11 +153,11 @@ def refund_requests(trade: DataFrame, dims: DataFrame) -> DataFrame:
         ts_date(create_time).alias("date_id"), create_time.alias("create_time"),
         a["refund_type"].alias("refund_type_code"), a["refund_reason_type"].alias("refund_reason_type_code"),
         a["refund_reason_txt"].alias("refund_reason_txt"), integer(a["refund_num"]).alias("refund_num"),
-        money(a["refund_amount"]).alias("refund_amount"), F.col("sts").alias("ts_ms"))
+        money(a["refund_amount"]).alias("refund_amount"), F.col("sts").alias("ts_ms"), "seq")
     j = shaped.join(updates.select("order_id", "province_id"), "order_id")
     j = lookup(j, dic, "refund_type_code", "refund_type_name")
     j = lookup(j, dic, "refund_reason_type_code", "refund_reason_type_name")
-    return j.select("id", "user_id", "order_id", "sku_id", "province_id", "date_id", "create_time",
+    return latest_by(j, ["id"], ["ts_ms", "seq"]).select("id", "user_id", "order_id", "sku_id", "province_id", "date_id", "create_time",
                     "refund_type_code", "refund_type_name", "refund_reason_type_code",
                     "refund_reason_type_name", "refund_reason_txt", "refund_num", "refund_amount", "ts_ms")
 

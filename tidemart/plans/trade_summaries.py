@@ -53,8 +53,8 @@ def cart_users(additions: DataFrame, size_ms: int = CART_WINDOW_MS) -> DataFrame
     """Per window, users making their first cart addition of the day."""
     adds = additions.filter(F.col("user_id").isNotNull() & F.col("ts_ms").isNotNull())
     firsts = (adds.groupBy("user_id", day_number(F.col("ts_ms")).alias("day"))
-              .agg(F.min(F.struct("ts_ms", "seq")).alias("f")))
-    agg = firsts.groupBy(window_start_ms(F.col("f.ts_ms"), size_ms).alias("w")).agg(
+              .agg(F.min("ts_ms").alias("ts_ms")))
+    agg = firsts.groupBy(window_start_ms(F.col("ts_ms"), size_ms).alias("w")).agg(
         F.count("*").alias("cart_add_uu_ct"))
     return agg.select(*window_labels(F.col("w"), size_ms), "cart_add_uu_ct")
 

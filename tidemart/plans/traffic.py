@@ -75,8 +75,8 @@ def home_detail_uv(pages: DataFrame, size_ms: int = SUMMARY_WINDOW_MS) -> DataFr
     p = pages.filter(F.col("ts").isNotNull() & F.col("mid").isNotNull()
                      & F.col("page_id").isin("home", "good_detail"))
     firsts = (p.groupBy("mid", "page_id", day_number(F.col("ts")).alias("day"))
-              .agg(F.min(F.struct("ts", "seq")).alias("f")))
-    agg = (firsts.groupBy(window_start_ms(F.col("f.ts"), size_ms).alias("w"))
+              .agg(F.min("ts").alias("ts")))
+    agg = (firsts.groupBy(window_start_ms(F.col("ts"), size_ms).alias("w"))
            .agg(F.count_if(F.col("page_id") == "home").alias("home_uv_ct"),
                 F.count_if(F.col("page_id") == "good_detail").alias("good_detail_uv_ct")))
     return agg.select(*window_labels(F.col("w"), size_ms), "home_uv_ct", "good_detail_uv_ct")
@@ -98,10 +98,10 @@ def user_login(pages: DataFrame, size_ms: int = SUMMARY_WINDOW_MS,
     is bounded by the number of days, not by the user's activity.
     """
     daily = (login_pages(pages).groupBy("uid", day_number(F.col("ts")).alias("day"))
-             .agg(F.min(F.struct("ts", "seq")).alias("f")))
+             .agg(F.min("ts").alias("ts")))
     prev = F.lag("day").over(Window.partitionBy("uid").orderBy("day"))
     daily = daily.withColumn("back", (F.col("day") - prev >= return_after_days).cast("int"))
-    agg = (daily.groupBy(window_start_ms(F.col("f.ts"), size_ms).alias("w"))
+    agg = (daily.groupBy(window_start_ms(F.col("ts"), size_ms).alias("w"))
            .agg(F.coalesce(F.sum("back"), F.lit(0)).cast("bigint").alias("back_ct"),
                 F.count("*").alias("uu_ct")))
     return agg.select(*window_labels(F.col("w"), size_ms), "back_ct", "uu_ct")

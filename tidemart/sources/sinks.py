@@ -1,13 +1,7 @@
 """Sinks: where job results go.
 
-- ``write_table``: a whole result as Parquet or JSON lines (overwrite).
-- ``write_routed``: one folder per destination (``partitionBy`` the routing column).
-- ``write_partitions``: replace only the partitions present in the result
-  (dynamic partition overwrite), for daily tables.
-- ``summary_batch_writer``: a ``foreachBatch`` function loading summaries as
-  JSON lines, idempotent per batch id (a replayed batch rewrites its own folder).
-- ``upsert_view``: read an upsert topic back as a table (latest value per key,
-  tombstones dropped).
+None of them replaces what is there: a path that exists is an error, so a job run twice
+by mistake leaves the first result as it is.
 """
 
 from __future__ import annotations
@@ -16,34 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", route_column: str | None = None) -> None:
+    """A whole result as Parquet or JSON lines, in one folder for each value of ``route_column`` if given."""
+    writer = df.write.partitionBy(route_column) if route_column else df.write
     if fmt == "json":
         writer.option("ignoreNullFields", "false").json(path)
     else:
         writer.parquet(path)
 
 
-def write_routed(df: DataFrame, path: str, route_column: str, fmt: str = "json") -> None:
-    """Write each row under the folder named by its ``route_column`` value."""
-    writer = df.write.mode("append").partitionBy(route_column)
-    writer.json(path) if fmt == "json" else writer.parquet(path)
-
-
-def write_partitions(df: DataFrame, path: str, partition_column: str) -> None:
-    """Overwrite only the partitions the result touches; others stay as they are."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_column).parquet(path))
-
-
-def summary_batch_writer(path: str):
-    """A ``foreachBatch`` function writing each micro-batch to ``path/batch=<id>``.
-
-    Rewriting a batch's own folder makes a replay after a restart idempotent.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{path}/batch={batch_id}")
-    return write
+def upsert_records(df: DataFrame, key: str) -> DataFrame:
+    """A fact table as records of an upsert topic: ``key``, and the whole row as JSON in ``value``."""
+    return df.select(F.col(key).cast("string").alias("key"),
+                     F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("value"))
 
 
 def upsert_view(records: DataFrame, key: str, value_columns: list[str], order: list[str]) -> DataFrame:
@@ -58,5 +37,4 @@ def upsert_view(records: DataFrame, key: str, value_columns: list[str], order: l
 
 def land_changes_by_table(changes: DataFrame, path: str) -> None:
     """Land a change log partitioned by source table, so jobs scan only their tables."""
-    (changes.withColumn("table_name", F.col("source")["table"]).write.mode("overwrite")
-     .partitionBy("table_name").parquet(path))
+    write_table(changes.withColumn("table_name", F.col("source")["table"]), path, route_column="table_name")

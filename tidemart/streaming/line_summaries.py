@@ -4,41 +4,43 @@ Order-line versions come from the line-to-order join (±10 s of change time);
 activity and coupon do not change a line's province or amounts, so the
 summaries only need that inner join, whose rows are emitted at once.
 
-The first version of each line id is kept (streaming de-duplication within
-the watermark; re-delivered versions equal the first). A version is late when
-its window ended at or before the watermark before it — the largest line
-change time among earlier-arriving versions, in (capture time, offset) order
-of the line event. Each micro-batch marks its first versions with the carried
-largest change time and appends the accepted ones; the summaries aggregate
-the accepted lines and enrich the window results with the current dimensions.
-
-Exactness across micro-batches assumes versions are emitted in arrival order
-(a line's version waits for its order only when the order is captured later).
+Each micro-batch appends its versions with the watermark before them: the largest
+line change time among earlier-arriving versions, in (capture time, offset) order of
+the line event. Which versions count is decided on read, so it doesn't depend on where
+batches are cut:
+
+- by SKU, a line counts once, with the latest of the versions that arrive soon after its first;
+- by province, each version replaces the one before it, whose amount is subtracted.
+
+The summaries then aggregate these lines and enrich the window results with the
+current dimensions. Exactness across micro-batches assumes versions are emitted in
+arrival order (a line's version waits for its order only when the order is captured later).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemart.functions.times import window_start_ms
 from tidemart.functions.values import integer, line_amount, money
 from tidemart.operators.arrival import is_late, watermark_before
-from tidemart.operators.cdc import source_table
+from tidemart.operators.cdc import latest_by, source_table
 from tidemart.plans.trade_summaries import PROVINCE_WINDOW_MS, SKU_WINDOW_MS, province_orders, sku_orders
 from tidemart.streaming.runner import run_until_caught_up
 from tidemart.streaming.state import BatchState
 from tidemart.streaming.trade import CHANGE_DELAY, LINE_BOUND_MS, _timed, _within
 
 ARRIVAL = ["capture_ms", "line_seq"]
+SETTLE_MS = 5_000
 
 
 def line_order_versions(changes: DataFrame, bound_ms: int = LINE_BOUND_MS, delay: str = CHANGE_DELAY) -> DataFrame:
-    """First version per line id of the line-to-order join, with its arrival position."""
+    """Every version of a line that finds its order, once, with its arrival position."""
     ev = _timed(changes, delay)
     a = F.col("after")
     ins = ev.filter(F.col("op") == "c")
-    lines = ins.filter(source_table() == "order_detail").select(
+    lines = ins.filter((source_table() == "order_detail") & a["id"].isNotNull()).select(
         a["id"].alias("id"), a["order_id"].alias("order_id"), a["sku_id"].alias("sku_id"),
         a["sku_num"].alias("sku_num_text"), a["order_price"].alias("price_text"),
         a["split_activity_amount"].alias("act_text"), a["split_coupon_amount"].alias("coupon_text"),
@@ -47,9 +49,9 @@ def line_order_versions(changes: DataFrame, bound_ms: int = LINE_BOUND_MS, delay
     orders = ins.filter(source_table() == "order_info").select(
         a["id"].alias("o_order_id"), a["province_id"].alias("province_id"), F.col("et").alias("o_et"))
     j = lines.join(orders, (F.col("order_id") == F.col("o_order_id")) & _within("line_et", "o_et", bound_ms))
-    first = j.drop("o_et", "o_order_id").dropDuplicatesWithinWatermark(["id"])
+    versions = j.drop("o_et", "o_order_id").dropDuplicatesWithinWatermark(["id", "line_seq"])
     sku_num = integer(F.col("sku_num_text"))
-    return first.select(
+    return versions.select(
         "id", "order_id", "sku_id", "province_id", "ts_ms", "capture_ms", "line_seq",
         line_amount(sku_num, money(F.col("price_text"))).alias("split_original_amount"),
         money(F.col("act_text")).alias("split_activity_amount"),
@@ -57,29 +59,52 @@ def line_order_versions(changes: DataFrame, bound_ms: int = LINE_BOUND_MS, delay
         money(F.col("total_text")).alias("split_total_amount"))
 
 
-def accept_batch(state: BatchState, size_ms: int, output: str, batch: DataFrame, batch_id: int) -> None:
-    """Keep the batch's first versions that are not late; carry the largest change time."""
+def store_batch(state: BatchState, output: str, batch: DataFrame, batch_id: int) -> None:
+    """Append the batch's versions with their watermarks; carry the largest change time."""
     versions = batch.checkpoint(eager=True)
     carried = state.read_max("max_ts", batch_id)
     marked = watermark_before(versions, "ts_ms", ARRIVAL, carried)
     batch_max = versions.agg(F.max("ts_ms")).collect()[0][0]
     state.write_value("max_ts", max(v for v in (carried, batch_max, -1) if v is not None), batch_id)
-    accepted = marked.filter(~is_late(F.col("ts_ms"), size_ms)).drop("watermark")
-    accepted.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+    marked.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
 
-def run_accepted_lines(spark: SparkSession, changes: DataFrame, size_ms: int, output: str, state_root: str,
-                       checkpoint: str) -> None:
+def run_line_versions(spark: SparkSession, changes: DataFrame, output: str, state_root: str, checkpoint: str) -> None:
     state = BatchState(spark, state_root)
-    writer = line_order_versions(changes).writeStream.foreachBatch(
-        lambda df, bid: accept_batch(state, size_ms, output, df, bid))
+    writer = line_order_versions(changes).writeStream.foreachBatch(lambda df, bid: store_batch(state, output, df, bid))
     run_until_caught_up(writer, checkpoint)
 
 
+def settled_lines(versions: DataFrame, size_ms: int = SKU_WINDOW_MS) -> DataFrame:
+    """One version per line: the latest changed of those arriving within ``SETTLE_MS`` of the first.
+
+    A line is late, and left out, if that version's window had ended when the first arrived.
+    """
+    firsts = versions.groupBy("id").agg(F.min(F.struct(*ARRIVAL, "watermark")).alias("first"))
+    soon = versions.drop("watermark").join(firsts, "id").filter(
+        F.col("capture_ms") < F.col("first")["capture_ms"] + SETTLE_MS)
+    counted = latest_by(soon, ["id"], ["ts_ms", *ARRIVAL]).withColumn("watermark", F.col("first")["watermark"])
+    return counted.filter(~is_late(F.col("ts_ms"), size_ms)).drop("first", "watermark")
+
+
+def replaced_lines(versions: DataFrame, size_ms: int = PROVINCE_WINDOW_MS) -> DataFrame:
+    """All versions, and for each that replaces another that one again with its amount negated.
+
+    Either is left out if its window had ended when the new version arrived.
+    """
+    fields = ["order_id", "province_id", "ts_ms"]
+    earlier = F.lag(F.struct(*fields, "split_total_amount")).over(Window.partitionBy("id").orderBy(*ARRIVAL))
+    rows = versions.withColumn("earlier", earlier)
+    retraction = F.struct(*[F.col("earlier")[c].alias(c) for c in fields],
+                          F.negative(F.col("earlier")["split_total_amount"]).alias("split_total_amount"))
+    both = F.array_compact(F.array(F.struct(*fields, "split_total_amount"), F.when(F.col("earlier").isNotNull(), retraction)))
+    return rows.select("watermark", F.inline(both)).filter(~is_late(F.col("ts_ms"), size_ms)).drop("watermark")
+
+
 def read_province_orders(spark: SparkSession, output: str, dims: DataFrame) -> DataFrame:
-    return province_orders(spark.read.parquet(output).drop("batch"), dims, PROVINCE_WINDOW_MS)
+    return province_orders(replaced_lines(spark.read.parquet(output)), dims, PROVINCE_WINDOW_MS)
 
 
 def read_sku_orders(spark: SparkSession, output: str, dims: DataFrame) -> DataFrame:
-    lines = spark.read.parquet(output).drop("batch")
+    lines = settled_lines(spark.read.parquet(output).drop("batch"))
     return sku_orders(lines, dims, window_start_ms(F.col("ts_ms"), SKU_WINDOW_MS), SKU_WINDOW_MS)
