@@ -8,7 +8,8 @@ from tests.conftest import sf_folder
 from tidemart.jobs import JOBS
 
 VECTORIZED_PYTHON = {"search_keyword_tokens", "dws_search_keywords", "keyword_daily_top10",
-                     "lexicon_match_search_terms", "repair_new_visitor_ttl", "user_behavior_preferences"}
+                     "lexicon_match_search_terms", "repair_new_visitor_ttl", "search_word_conversion",
+                     "dwd_user_behavior", "user_profile_tags"}
 
 
 def plan_text(df) -> str:

@@ -2,7 +2,8 @@
 
 ``python -m tidemart.jobs <job> <input folder> <output folder> [--format parquet|json|upsert]``
 runs one job over the raw tables in the input folder and writes its result to a new
-folder. Jobs in ``ROUTES`` write one folder for each destination. With ``upsert``, the fact
+folder. Jobs in ``ROUTES`` write one folder for each destination, those in ``DATED`` one for
+each day. ``--strict`` makes ``validated_changes`` fail on the first invalid event. With ``upsert``, the fact
 tables in ``KEYS`` are written as keyed records, ready for an upsert topic.
 """
 
@@ -12,7 +13,9 @@ import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemart.functions.times import ms_date
 from tidemart.plans import (change_log, dimensions, profiles, search, trade_facts, trade_reports,
                             trade_summaries, traffic)
 
@@ -79,11 +82,23 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "user_profile_clean": profiles.user_profile_clean,
     "user_time_slot_activity": profiles.user_time_slot_activity,
     "user_behavior_preferences": profiles.user_behavior_preferences,
+    "shop_table_replica": change_log.shop_table_replica,
+    "dim_history": dimensions.dim_history,
+    "device_retention": traffic.device_retention,
+    "search_word_conversion": search.search_word_conversion,
+    "comment_sensitive_words": search.comment_sensitive_words,
+    "sku_bought_together": trade_reports.sku_bought_together,
+    "dwd_user_behavior": profiles.dwd_user_behavior,
+    "user_profile_tags": profiles.user_profile_tags,
+    "user_behavior_wide": profiles.user_behavior_wide,
+    "validated_changes": change_log.validated_changes,
 }
 
 
 #: The column that names the destination of each row.
-ROUTES = {"dwd_traffic_split": "stream", "dwd_routed_facts": "sink_table"}
+ROUTES = {"dwd_traffic_split": "stream", "dwd_routed_facts": "sink_table", "validated_changes": "destination"}
+#: The time (epoch ms) whose UTC date parts the output into folders.
+DATED = {"dwd_user_behavior": "ts"}
 #: The key of each fact table that is published as an upsert topic.
 KEYS = {"dwd_order_detail": "id", "dwd_order_cancel": "id", "dwd_payment_success": "order_detail_id", "dwd_order_refund": "id",
         "dwd_refund_success": "id", "dwd_comment": "id"}
@@ -99,15 +114,22 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "upsert"])
     parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--strict", action="store_true")
     args = parser.parse_args(argv)
     if args.format == "upsert" and args.job not in KEYS:
         parser.error(f"{args.job} has no key; these have one: {', '.join(KEYS)}")
+    if args.strict and args.job != "validated_changes":
+        parser.error("--strict is for validated_changes")
     spark = build_session(args.master)
-    result = JOBS[args.job](spark, args.input)
+    result = JOBS[args.job](spark, args.input, **({"strict": True} if args.strict else {}))
+    route = ROUTES.get(args.job)
+    if args.job in DATED:
+        route = "event_date"
+        result = result.withColumn(route, ms_date(F.col(DATED[args.job])))
     if args.format == "upsert":
         write_table(upsert_records(result, KEYS[args.job]), args.output, "json")
     else:
-        write_table(result, args.output, args.format, ROUTES.get(args.job))
+        write_table(result, args.output, args.format, route)
 
 
 if __name__ == "__main__":

@@ -17,7 +17,7 @@ is sorted per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.operators.cdc import CHANGE_OPS, row_image, source_db, source_ms, source_table
@@ -94,6 +94,32 @@ def maintain_dimensions(shop_changes: DataFrame, config_changes: DataFrame) -> D
     return fold_dim_events(routed_dim_events(shop_changes, rules))
 
 
+def row_periods(events: DataFrame, columns: list[str]) -> DataFrame:
+    """Each row's states over time: ``sink_table, row_key, valid_from, valid_to, cells``.
+
+    ``columns`` are the cells that any table can have. A period begins when the cells change and
+    ends, exclusive, with the next change or the row's deletion; the last one has no end. The
+    windows run over one row's own changes and keep running values only, so a long history is
+    sorted on disk if need be, never gathered.
+    """
+    row = ["sink_table", "row_key"]
+    by_time = Window.partitionBy(*row).orderBy("pos")
+    # A delete opens a new life, which starts without cells.
+    lives = events.withColumn("life", F.count_if(F.col("op") == "d").over(
+        by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    in_life = Window.partitionBy(*row, "life").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = [F.struct(F.lit(c).alias("column"), F.last(F.col("cells")[c], ignorenulls=True).over(in_life).alias("value"))
+              for c in sorted(columns)]
+    cells = F.filter(F.array(*latest).cast("array<struct<column:string,value:string>>"), lambda e: e["value"].isNotNull())
+    states = lives.withColumn("state", F.when(F.col("op") != "d", cells))
+    final = ~F.col("pos.sts").eqNullSafe(F.lead("pos.sts").over(by_time)) | F.lead("pos").over(by_time).isNull()
+    states = states.withColumn("final", final).filter("final")  # of changes at one moment, the last counts
+    changed = ~F.col("state").eqNullSafe(F.lag("state").over(by_time))
+    periods = states.withColumn("changed", changed).filter("changed").withColumn("valid_to", F.lead("pos.sts").over(by_time))
+    return periods.filter(F.col("state").isNotNull()).select(
+        *row, F.col("pos.sts").alias("valid_from"), "valid_to", F.map_from_entries("state").alias("cells"))
+
+
 def dim_table(dims: DataFrame, sink_table: str) -> DataFrame:
     """One dimension table: ``row_key, cells``."""
     return dims.filter(F.col("sink_table") == F.lit(sink_table)).select("row_key", "cells")

@@ -6,16 +6,18 @@ the jobs that decide what is clean.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.operators.cdc import CHANGE_OPS, canonical_map, row_image, source_db, source_ms, source_table, table_filter
+from tidemart.operators.cdc import (CHANGE_OPS, canonical_map, latest_by, row_image, source_db, source_ms, source_table,
+                                    table_filter)
 from tidemart.operators.dims import SHOP_DB
 from tidemart.operators.rules import fact_rule_versions, keep_columns
-from tidemart.session import use_warehouse_clock
+from tidemart.session import job_folder, use_warehouse_clock
 from tidemart.sources.tables import read_config_changes, read_shop_changes, read_trade_changes
 
 ENVELOPE_FIELDS = ["before", "after", "source", "op", "ts_ms"]
+EVENT_SCHEMA = "before map<string,string>, after map<string,string>, source map<string,string>, op string, ts_ms bigint"
 
 
 def change_topic_records(changes: DataFrame) -> DataFrame:
@@ -29,12 +31,57 @@ def change_topic_records(changes: DataFrame) -> DataFrame:
                           value.alias("value"))
 
 
+def topic_events(records: DataFrame) -> DataFrame:
+    """The typed events in the change topic's JSON records: ``seq`` and the envelope."""
+    return records.select("seq", F.from_json("value", EVENT_SCHEMA).alias("e")).select("seq", "e.*")
+
+
+def failed_check() -> Column:
+    """The first check that an event fails; null for a valid one."""
+    image = row_image()
+    return (F.when(~F.coalesce(source_db() == F.lit(SHOP_DB), F.lit(False)), F.lit("other_db"))
+            .when(~F.coalesce(F.col("op").isin(*CHANGE_OPS), F.lit(False)), F.lit("bad_op"))
+            .when(image.isNull() | (F.size(image) == 0), F.lit("empty_image")))
+
+
+def routed_by_check(changes: DataFrame, strict: bool = False) -> DataFrame:
+    """Events unchanged, with ``reason`` and the ``destination`` they go to: ``clean`` or ``quarantine``.
+
+    With ``strict``, the first invalid event fails the job instead.
+    """
+    reason = failed_check()
+    invalid = F.lit("quarantine")
+    if strict:
+        invalid = F.raise_error(F.concat(F.lit("invalid change event "), F.col("seq"), F.lit(": "), reason)).cast("string")
+    return changes.withColumn("reason", reason).withColumn(
+        "destination", F.when(reason.isNull(), F.lit("clean")).otherwise(invalid))
+
+
+def row_log(events: DataFrame) -> DataFrame:
+    """Valid events as an upsert log keyed by table and row key; null ``cells`` delete the row.
+
+    The key is the image's ``id`` (``dic_code`` in the dictionary). Events without one are skipped.
+    """
+    table, image = source_table(), row_image()
+    row_key = F.when(table == "base_dic", image["dic_code"]).otherwise(image["id"])
+    keyed = events.filter(failed_check().isNull()).select(
+        table.alias("table_name"), row_key.alias("row_key"), source_ms().alias("sts"), "seq",
+        F.when(F.col("op") != "d", F.col("after")).alias("cells"))
+    return keyed.filter(F.col("row_key") != "")
+
+
+def current_rows(log: DataFrame) -> DataFrame:
+    """The rows behind an upsert log: each key's latest record, unless that deletes it.
+
+    Records read twice or in another order give the same rows.
+    """
+    last = latest_by(log, ["table_name", "row_key"], ["sts", "seq"])
+    return last.filter(F.col("cells").isNotNull()).select("table_name", "row_key", "cells")
+
+
 def validate_changes(changes: DataFrame) -> DataFrame:
     """Each event with ``valid`` and the first failed check as ``reason``."""
-    image = row_image()
-    reason = (F.when(~F.coalesce(source_db() == F.lit(SHOP_DB), F.lit(False)), F.lit("other_db"))
-              .when(~F.coalesce(F.col("op").isin(*CHANGE_OPS), F.lit(False)), F.lit("bad_op"))
-              .when(image.isNull() | (F.size(image) == 0), F.lit("empty_image")))
+    reason = failed_check()
     return changes.select("seq", source_table().alias("table_name"), "op", reason.isNull().alias("valid"),
                           reason.alias("reason"))
 
@@ -127,3 +174,28 @@ def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Order status history."""
     use_warehouse_clock(spark)
     return status_transitions(read_trade_changes(spark, folder))
+
+
+def validated_changes(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Every change event unchanged, bound for the clean topic or, with a reason, for quarantine."""
+    use_warehouse_clock(spark)
+    return routed_by_check(read_shop_changes(spark, folder), strict)
+
+
+def shop_table_rows(spark: SparkSession, folder: str, tables: list[str] | None = None) -> DataFrame:
+    """Current rows of the shop's tables (all, or those named), rebuilt from the published change topic.
+
+    The topic's records are written as a keyed log to the shared job folder, and the rows are read from there.
+    """
+    use_warehouse_clock(spark)
+    changes = read_shop_changes(spark, folder)
+    if tables:
+        changes = changes.filter(table_filter(changes, tables))
+    path = job_folder(spark, "shop-row-log")
+    row_log(topic_events(change_topic_records(changes))).write.parquet(path)
+    return current_rows(spark.read.parquet(path))
+
+
+def shop_table_replica(spark: SparkSession, folder: str) -> DataFrame:
+    """Current rows of every shop table, all cells as last written."""
+    return shop_table_rows(spark, folder)

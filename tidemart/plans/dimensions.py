@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemart.operators.dims import maintain_dimensions
+from tidemart.operators.dims import maintain_dimensions, routed_dim_events, row_periods
 from tidemart.operators.rules import current_dim_rules
 from tidemart.session import use_warehouse_clock
 from tidemart.sources.tables import read_config_changes, read_shop_changes
@@ -51,3 +51,11 @@ def dim_scan_first_rows(spark: SparkSession, folder: str) -> DataFrame:
     return (dims.withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= SCAN_ROWS)
             .select("sink_table", F.col("rank").cast("int").alias("rank"), "row_key", "cells"))
+
+
+def dim_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Validity periods of every dimension row under the current rules, to enrich facts with the values of their time."""
+    use_warehouse_clock(spark)
+    rules = current_dim_rules(read_config_changes(spark, folder))
+    columns = [r.column for r in rules.filter("accepted").select(F.explode("columns").alias("column")).distinct().collect()]
+    return row_periods(routed_dim_events(read_shop_changes(spark, folder), rules), columns)

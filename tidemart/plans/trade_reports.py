@@ -13,6 +13,7 @@ from tidemart.plans.trade_facts import (dimensions_of, trade_changes_of, comment
                                         payment_success, refund_requests, refund_success)
 from tidemart.plans.trade_summaries import province_names, sku_dimension
 from tidemart.functions.values import integer
+from tidemart.session import checkpoint_root
 
 AMOUNT_SUM = "decimal(26,2)"
 RATINGS = {"good": "1201", "medium": "1202", "bad": "1203", "auto": "1204"}
@@ -117,6 +118,33 @@ def category_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     return agg.select("cur_date", "category1_id", "category1_name", "order_count", "sku_num", "order_amount")
 
 
+def sku_pairs(lines: DataFrame) -> DataFrame:
+    """SKUs ordered together, with how much more often than by chance (``lift``).
+
+    Each order becomes one sorted basket of its distinct SKUs; baskets are kept in the shared
+    checkpoint folder, as pairs, SKU totals and the number of orders all come from them.
+    """
+    checkpoint_root(lines.sparkSession)
+    baskets = lines.filter(F.col("sku_id").isNotNull()).groupBy("order_id").agg(
+        F.array_sort(F.collect_set("sku_id")).alias("skus")).select("skus").checkpoint()
+    orders = baskets.count()
+    totals = baskets.select(F.explode("skus").alias("sku_id")).groupBy("sku_id").agg(F.count("*").alias("orders"))
+    firsts = baskets.filter(F.size("skus") > 1).select("skus", F.posexplode("skus").alias("at", "sku_id_1"))
+    pairs = firsts.select("sku_id_1", F.explode(F.slice("skus", F.col("at") + 2, F.size("skus"))).alias("sku_id_2"))
+    together = pairs.groupBy("sku_id_1", "sku_id_2").agg(F.count("*").alias("orders_together"))
+    for side in ("1", "2"):
+        together = together.join(totals.select(F.col("sku_id").alias(f"sku_id_{side}"), F.col("orders").alias(f"orders_{side}")),
+                                 f"sku_id_{side}")
+    by_chance = F.col("orders_1").cast("double") * F.col("orders_2")
+    return together.select("sku_id_1", "sku_id_2", "orders_together", "orders_1", "orders_2",
+                           (F.col("orders_together").cast("double") * orders / by_chance).alias("lift"))
+
+
+def sku_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of SKUs that some order holds together."""
+    return sku_pairs(order_lines(trade_changes_of(spark, folder)))
+
+
 def user_order_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: orders, lines, amount, first and last order time."""
     lines = order_lines(trade_changes_of(spark, folder)).filter(F.col("user_id").isNotNull())

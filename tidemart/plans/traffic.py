@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemart.functions.times import day_number, ms_date, window_labels, window_start_ms
+from tidemart.functions.times import DAY_MS, day_number, ms_date, window_labels, window_start_ms
 from tidemart.functions.values import is_blank
 from tidemart.operators.logs import log_records, page_rows, repaired_records, split_records
 from tidemart.operators.expiry import repair_new_visitor_with_expiry
@@ -158,6 +158,20 @@ def _distinct_mids(flag=None):
     return F.count_distinct(F.col("mid")) if flag is None else F.count_distinct(F.when(flag, F.col("mid")))
 
 
+def device_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day of first visit and days since: how many of the day's new devices came back."""
+    pages = page_rows(_records(spark, folder)).filter(F.col("ts").isNotNull() & F.col("mid").isNotNull())
+    visits = pages.select("mid", day_number(F.col("ts")).alias("day")).distinct()
+    since = visits.withColumn("cohort", F.min("day").over(Window.partitionBy("mid")))
+    counts = since.groupBy("cohort", (F.col("day") - F.col("cohort")).cast("int").alias("days_after")).agg(
+        F.count("*").alias("devices"))
+    # Every device visits on its first day, so that day's count is the cohort's size.
+    size = F.max(F.when(F.col("days_after") == 0, F.col("devices"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_devices", size).select(
+        ms_date(F.col("cohort") * DAY_MS).alias("cohort_date"), "days_after", "cohort_devices", "devices",
+        (F.col("devices") / F.col("cohort_devices")).alias("retention"))
+
+
 def error_log_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily error counts and affected devices per error code."""
     errs = _records(spark, folder).filter(F.col("is_object") & F.col("err").isNotNull())

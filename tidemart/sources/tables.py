@@ -7,6 +7,8 @@ inferred, so column pruning and filter pushdown reach the scan.
 - ``trade_changes`` / ``catalog_changes`` / ``config_changes``: change events
   with ``before``/``after``/``source`` maps, ``op`` and capture time ``ts_ms``.
 - ``word_files``: word-list files (``path``, ``modified``, ``content``).
+- ``user_profile``: profile forms, one row per edit; ``device_sync``: readings of scales and watches.
+- ``category_weight``: how strongly a product category speaks for an age band or kind of user.
 """
 
 from __future__ import annotations
@@ -18,6 +20,12 @@ APP_LOG_SCHEMA = "seq bigint, record_time timestamp, value string"
 CHANGE_SCHEMA = ("seq bigint, before map<string,string>, after map<string,string>, "
                  "source map<string,string>, op string, ts_ms bigint")
 WORD_FILES_SCHEMA = "path string, modified timestamp, content string"
+PROFILE_SCHEMA = ("seq bigint, user_id string, birth_year int, gender string, height decimal(6,2), weight decimal(6,2), "
+                  "birthday date")
+READING_SCHEMA = "seq bigint, user_id string, device_type string, sync_time timestamp, height decimal(6,2), weight decimal(6,2)"
+WEIGHT_SCHEMA = ("category_id string, age_18_24 decimal(4,2), age_25_29 decimal(4,2), age_30_34 decimal(4,2), "
+                 "age_35_39 decimal(4,2), age_40_49 decimal(4,2), age_50_up decimal(4,2), female decimal(4,2), "
+                 "male decimal(4,2), family decimal(4,2)")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -73,3 +81,15 @@ def read_shop_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_word_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(WORD_FILES_SCHEMA).parquet(table_path(folder, "word_files"))
+
+
+def read_profile_forms(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(PROFILE_SCHEMA).parquet(table_path(folder, "user_profile"))
+
+
+def read_device_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(READING_SCHEMA).parquet(table_path(folder, "device_sync"))
+
+
+def read_category_weights(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(WEIGHT_SCHEMA).parquet(table_path(folder, "category_weight"))
