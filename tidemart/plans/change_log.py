@@ -87,13 +87,15 @@ def validate_changes(changes: DataFrame) -> DataFrame:
 
 
 def copy_groups(changes: DataFrame) -> DataFrame:
-    """Groups of events equal in source, op, before and after (maps compared as entry sets)."""
+    """Groups of events equal in source, op, before and after (maps compared as entry sets).
+
+    A 256-bit digest stands for the images, so they are never shuffled.
+    """
+    images = F.struct(*[canonical_map(F.col(c)).alias(c) for c in ("source", "before", "after")])
     keyed = changes.select(
         "seq", "ts_ms", "op", source_db().alias("db"), source_table().alias("table_name"),
-        source_ms().alias("sts"),
-        canonical_map(F.col("source")).alias("k_source"), canonical_map(F.col("before")).alias("k_before"),
-        canonical_map(F.col("after")).alias("k_after"))
-    return keyed.groupBy("k_source", "op", "k_before", "k_after").agg(
+        source_ms().alias("sts"), F.sha2(F.to_json(images, {"ignoreNullFields": "false"}), 256).alias("digest"))
+    return keyed.groupBy("digest", "op").agg(
         F.first("db").alias("db"), F.first("table_name").alias("table_name"),
         F.count("*").alias("copies"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
         F.min("sts").alias("first_ms"), F.max("sts").alias("last_ms"),
