@@ -63,11 +63,12 @@ def labelled_samples(docs: DataFrame, id_column: str, text_column: str, max_docu
     return words.union(keys).where(F.length("sample") >= 4)
 
 
-def train_markov(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
+def train_markov(samples: DataFrame, smoothing: float = 0.5, noise: float = 0.05) -> list[float]:
     """Log-likelihood ratios, random against ordinary, of each pair of ``ALPHABET`` characters.
 
     Counts character pairs per label; the result has one number for each pair, whatever the
-    number of samples. Without samples of a label its model is uniform.
+    number of samples. Without samples of a label its model is uniform. Either model takes a
+    share of ``noise`` for characters drawn evenly, so that a few rare pairs can't outweigh the rest.
     """
     pairs = (samples.select("random", F.explode(F.expr(
         "transform(sequence(1, length(sample) - 1), i -> substring(sample, i, 2))")).alias("pair"))
@@ -78,34 +79,61 @@ def train_markov(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
     for a in ALPHABET:
         seen = {label: [counts.get((label, a + b), 0) for b in ALPHABET] for label in (True, False)}
         of = {label: sum(x) + smoothing * size for label, x in seen.items()}
-        ratios += [math.log((r + smoothing) / of[True]) - math.log((o + smoothing) / of[False])
-                   for r, o in zip(seen[True], seen[False])]
+        chance = {label: [(1 - noise) * (n + smoothing) / of[label] + noise / size for n in seen[label]] for label in (True, False)}
+        ratios += [math.log(r) - math.log(o) for r, o in zip(chance[True], chance[False])]
     return ratios
 
 
-def random_spans(text: Column, ratios: list[float], least_mean: float) -> Column:
-    """Spans of ``CANDIDATE`` strings whose mean log-likelihood ratio is at least ``least_mean``."""
-    table = F.lit(ratios)
-    size = len(ALPHABET)
-
-    def place(string: Column, i: Column) -> Column:
-        return F.instr(F.lit(ALPHABET), F.substring(string, i, F.lit(1)))
-
-    def score(string: Column) -> Column:
-        steps = F.sequence(F.lit(1), F.length(string) - 1)
-        total = F.aggregate(steps, F.lit(0.0), lambda s, i: s + F.element_at(
-            table, ((place(string, i) - 1) * size + place(string, i + 1)).cast("int")))
-        return total / (F.length(string) - 1)
+def random_spans(text: Column, ratios: list[float], least_score: float, max_drop: float = 8.0) -> Column:
+    """Spans of random stretches of at least 20 characters in ``CANDIDATE`` strings.
 
-    spans = format_spans(text, "random", CANDIDATE, 0, 20, len(FORMATS))
-    return F.filter(spans, lambda s: score(F.substring(text, s["start"] + 1, s["end"] - s["start"])) >= least_mean)
-
-
-def find_secrets(docs: DataFrame, ratios: list[float], text_column: str = "text", least_mean: float = 1.75,
+    A stretch starts where the sum of log-likelihood ratios leaves zero and ends at the sum's
+    peak, once it has fallen by ``max_drop`` or back to zero. Both ends are moved out to the
+    letters and digits around them. The peak must reach ``least_score``, whatever ordinary text
+    stands before or after the stretch.
+    """
+    table, size, letters = F.lit(ratios), len(ALPHABET), ALPHABET.index("+")
+
+    def pair(one: Column, two: Column) -> Column:
+        place = F.instr(F.lit(ALPHABET), two)
+        ratio = F.element_at(table, ((F.instr(F.lit(ALPHABET), one) - 1) * size + place).cast("int"))
+        return F.struct(F.when(two.isNull(), float("-inf")).otherwise(ratio).alias("ratio"),
+                        (two.isNotNull() & (place <= letters)).alias("inner"))
+
+    def stretches(run: Column) -> Column:
+        string = F.substring(text, run["start"] + 1, run["end"] - run["start"])
+        pairs = F.zip_with(F.split(string, ""), F.split(F.substring(string, F.lit(2), F.length(string)), ""), pair)  # one more closes the last stretch
+        nothing = F.struct(F.lit(0).alias("at"), F.lit(0.0).alias("total"), F.lit(0.0).alias("peak"), F.lit(0).alias("start"),
+                           F.lit(0).alias("end"), F.lit(0).alias("word"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+
+        def step(so_far: Column, pair: Column) -> Column:
+            at = so_far["at"] + 1
+            total = so_far["total"] + pair["ratio"]
+            grows = (total > so_far["peak"]) | ((so_far["end"] == at) & pair["inner"])
+            end = F.when(grows, at + 1).otherwise(so_far["end"])
+            peak = F.greatest(so_far["peak"], total)
+            over = (total <= 0) | (total < peak - max_drop)
+            found = over & (peak >= least_score) & (end - so_far["start"] >= 20)
+            word = F.when(pair["inner"], so_far["word"]).otherwise(at + 1)
+            word = F.when(found, F.greatest(word, end)).otherwise(word)
+            span = F.struct((run["start"] + so_far["start"]).alias("start"), F.lit(len(FORMATS)).alias("rank"),
+                            (run["start"] + end).alias("end"), F.lit("random").alias("kind"))
+            return F.struct(
+                at.alias("at"), F.when(over, 0.0).otherwise(total).alias("total"), F.when(over, 0.0).otherwise(peak).alias("peak"),
+                F.when(over, word).otherwise(so_far["start"]).alias("start"),
+                F.when(over, F.greatest(word, at + 1)).otherwise(end).alias("end"), word.alias("word"),
+                F.when(found, F.concat(so_far["spans"], F.array(span))).otherwise(so_far["spans"]).alias("spans"))
+
+        return F.aggregate(pairs, nothing, step, lambda s: s["spans"])
+
+    return F.flatten(F.transform(format_spans(text, "random", CANDIDATE, 0, 20, len(FORMATS)), stretches))
+
+
+def find_secrets(docs: DataFrame, ratios: list[float], text_column: str = "text", least_score: float = 14.0,
                  output: str = "secret_spans") -> DataFrame:
     """Add a column with every secret's span: ``start, rank, end, kind``, sorted by start.
 
-    ``kind`` is a name of ``FORMATS``, or ``random`` for a string in no known format that the
+    ``kind`` is a name of ``FORMATS``, or ``random`` for a stretch in no known format that the
     Markov models hold to be random; those that touch a known span are left out. A null text
     counts as empty and gives an empty list. A column named ``output`` is replaced, all
     others stay as they are.
@@ -113,7 +141,7 @@ def find_secrets(docs: DataFrame, ratios: list[float], text_column: str = "text"
     text = F.coalesce(F.col(text_column), F.lit(""))
     known = F.concat(*[format_spans(text, kind, pattern, group, least, rank)
                        for rank, (kind, pattern, group, least) in enumerate(FORMATS)])
-    by_model = F.when(text.rlike(CANDIDATE), random_spans(text, ratios, least_mean)).otherwise(F.array().cast(f"array<{SPAN}>"))
+    by_model = F.when(text.rlike(CANDIDATE), random_spans(text, ratios, least_score)).otherwise(F.array().cast(f"array<{SPAN}>"))
     found = docs.withColumn(output, F.struct(known.alias("known"), by_model.alias("by_model")))
     known, by_model = F.col(output)["known"], F.col(output)["by_model"]
     free = F.filter(by_model, lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
