@@ -134,7 +134,7 @@ def find_secrets(docs: DataFrame, ratios: list[float], text_column: str = "text"
     """Add a column with every secret's span: ``start, rank, end, kind``, sorted by start.
 
     ``kind`` is a name of ``FORMATS``, or ``random`` for a stretch in no known format that the
-    Markov models hold to be random; those that touch a known span are left out. A null text
+    Markov models hold to be random; those that known spans cover are left out. A null text
     counts as empty and gives an empty list. A column named ``output`` is replaced, all
     others stay as they are.
     """
@@ -144,7 +144,13 @@ def find_secrets(docs: DataFrame, ratios: list[float], text_column: str = "text"
     by_model = F.when(text.rlike(CANDIDATE), random_spans(text, ratios, least_score)).otherwise(F.array().cast(f"array<{SPAN}>"))
     found = docs.withColumn(output, F.struct(known.alias("known"), by_model.alias("by_model")))
     known, by_model = F.col(output)["known"], F.col(output)["by_model"]
-    free = F.filter(by_model, lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+
+    def covered(span: Column) -> Column:
+        """Whether known spans, taken in order, leave no gap from the span's start to its end."""
+        reach = F.aggregate(F.array_sort(known), span["start"], lambda at, k: F.when(k["start"] <= at, F.greatest(at, k["end"])).otherwise(at))
+        return reach >= span["end"]
+
+    free = F.filter(by_model, lambda s: ~covered(s))
     return found.withColumn(output, F.array_sort(F.concat(known, free)))
 
 
