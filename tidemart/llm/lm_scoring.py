@@ -119,10 +119,9 @@ def packed_blocks(keys: np.ndarray, counts: np.ndarray, blocks: int) -> pa.Recor
          pa.array([c.tobytes() for c in np.split(counts, cuts)], pa.binary())], names=["block", "keys", "counts"])
 
 
-def build_filters(counted: DataFrame, blocks: int, max_bytes: int, entry: float = BITS_PER_ENTRY) -> list[tuple[int, int, DataFrame]]:
+def build_filters(counted: DataFrame, blocks: int, max_bytes: int) -> list[tuple[int, int, DataFrame]]:
     """Build the blocks of a filter from rows ``block, keys, counts`` (packed arrays) where Spark has grouped them.
 
-    ``entry`` is the number of bits for each entry.
     Returns runs of blocks, each at most ``max_bytes`` in size (or one block): first, end, and their table.
     """
     def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -130,7 +129,7 @@ def build_filters(counted: DataFrame, blocks: int, max_bytes: int, entry: float
         counts = np.concatenate([np.frombuffer(c, "<u4") for c in rows["counts"]])
         distinct, place = np.unique(keys, return_inverse=True)
         level = np.searchsorted(LEVELS, np.bincount(place, counts), side="right")
-        size = int(level.sum() * entry // 8 + 1) * 8
+        size = int(level.sum() * BITS_PER_ENTRY // 8 + 1) * 8
         bits = np.zeros(size, bool)
         for q in range(1, int(level.max()) + 1):
             own = distinct[level >= q]
@@ -201,17 +200,60 @@ def count_pairs(texts: DataFrame, blocks: int, flush: int = 2_000_000) -> DataFr
     return texts.mapInArrow(run, "block long, keys binary, counts binary")
 
 
+def with_levels(source: DataFrame, filters: list[tuple[int, int, DataFrame]], blocks: int) -> DataFrame:
+    """Add ``levels``: each token's level in a filter of single tokens that is too large to be sent as one.
+
+    Every slice of the filter reads the tokens that belong to it, one byte each. A text's
+    bytes are listed by slice and then by place; ``in_place`` puts them back.
+    """
+    def read(part: int, singles, first: int, end: int):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for whole in batches:
+                for at in range(0, whole.num_rows, 1000):
+                    batch = whole.slice(at, 1000)
+                    _, hashes, places, lengths = numbered(batch.column(2))
+                    keys = hashes >> KEY_SHIFT
+                    own = block_of(keys, blocks)
+                    mine = (own >= first) & (own < end)
+                    found = np.zeros(len(keys), np.uint8)
+                    found[mine] = singles.value.levels(keys[mine])
+                    taken = mine[places]
+                    ends = np.cumsum(np.add.reduceat(taken.astype(np.int64), np.cumsum(lengths) - lengths))
+                    levels = pa.array([x.tobytes() for x in np.split(found[places[taken]], ends[:-1])], pa.binary())
+                    rows = pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([part] * batch.num_rows, pa.int32()), levels],
+                                                      names=[*ROW, "part", "levels"])
+                    yield rows.filter(pc.greater(pc.binary_length(levels), 0))
+        return run
+
+    context, parts = source.sparkSession.sparkContext, None
+    texts = source.select(*ROW, F.col(f"`{source.columns[-1]}`"))
+    for part, (first, end, table) in enumerate(filters):
+        singles = context.broadcast(collect_filter(table, blocks))
+        found = texts.mapInArrow(read(part, singles, first, end), f"{ROW[0]} long, {ROW[1]} long, part int, levels binary")
+        parts = found if parts is None else parts.union(found)
+    levels = parts.groupBy(*ROW).agg(F.sort_array(F.collect_list(F.struct("part", "levels")))["levels"].alias("levels"))
+    return stored(source.join(levels, ROW).select(*(F.col(f"`{c}`") for c in source.columns), "levels"), "lm-levels")
+
+
+def in_place(levels: pa.ListArray, own: np.ndarray, lengths: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """The level of each token from the column of ``with_levels``; ``own`` is its filter block, ``borders`` where slices end."""
+    placed = np.zeros(len(own), np.uint8)
+    order = np.lexsort((np.searchsorted(borders, own, side="right"), np.repeat(np.arange(len(lengths)), lengths)))
+    placed[order] = np.frombuffer(b"".join(levels.flatten().to_pylist()), np.uint8)
+    return placed
+
+
 def score_texts(docs: DataFrame, learn_from: Column, id_column: str = "doc_id", text_column: str = "text",
                 prior: float = 200.0, common: int = 1_000_000, max_filter_bytes: int = 256 << 20,
                 block_tokens: int = 1_000_000) -> DataFrame:
     """Score every text by a token-pair model of the rows where ``learn_from`` holds.
 
     The model: p(w | v) = (c(vw) + prior * p(w)) / (c(v) + prior), p(w) = (c(w) + 0.1) / (N + 0.1 (V + 1)),
-    with all counts read from the filter, where they are rounded to ``LEVELS``. The filter
+    with all counts read from filters, where they are rounded to ``LEVELS``. The filter of pairs
     grows with the number of distinct pairs. It is broadcast in slices of at most
-    ``max_filter_bytes``, and each slice scores the pairs that belong to it. The counts of single
-    tokens go along with every slice; if they need more than that size, their entries get
-    fewer bits, so more absent ones are held to be present.
+    ``max_filter_bytes``, and each slice scores the pairs that belong to it. The filter of single
+    tokens goes along with every slice; if it is larger than that size, it is read in slices
+    first, and the texts carry their tokens' levels. Scores don't depend on the number of slices.
 
     ``base_score`` uses the exact counts for p(w) alone. The at most ``common`` tokens that make up
     over 1/``common`` of the corpus each are sent to all workers; the others, none of which can
@@ -237,12 +279,15 @@ def score_texts(docs: DataFrame, learn_from: Column, id_column: str = "doc_id",
 
     packed = vocabulary.mapInArrow(pack_tokens, "block long, keys binary, counts binary")
     context = docs.sparkSession.sparkContext
-    entries = vocabulary.agg(F.sum(F.expr("least(n, 5 + ln(n / 4 + 1) / ln(1.4))"))).first()[0] or 1  # at least as many as there are
-    room = min(BITS_PER_ENTRY, (8 * max_filter_bytes - 8 * blocks) / entries)
-    singles = context.broadcast(collect_filter(build_filters(packed, blocks, 2 * max_filter_bytes, room)[0][2], blocks))
+    source = identified(docs, id_column, text_column)
+    filters = build_filters(packed, blocks, max_filter_bytes)
+    borders = np.array([end for _, end, _ in filters])
+    carried = len(filters) > 1
+    singles = None if carried else context.broadcast(collect_filter(filters[0][2], blocks))
+    if carried:
+        source = with_levels(source, filters, blocks)
     often = context.broadcast({r["token"]: r["n"] for r in vocabulary.where(F.col("n") * common > total).collect()})
     unseen, scale = 0.1, np.log10(total + 0.1 * (size + 1))
-    source = identified(docs, id_column, text_column)
 
     def score(pairs, first: int, end: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,15 +296,19 @@ def score_texts(docs: DataFrame, learn_from: Column, id_column: str = "doc_id",
                     batch = whole.slice(at, 1000)
                     distinct, hashes, places, lengths = numbered(batch.column(3))
                     starts = np.cumsum(lengths) - lengths
-                    one = COUNTS[singles.value.levels(hashes >> KEY_SHIFT)]
+                    alone = hashes >> KEY_SHIFT
+                    if carried:
+                        one = COUNTS[in_place(batch.column(4), block_of(alone, blocks)[places], lengths, borders)]
+                    else:
+                        one = COUNTS[singles.value.levels(alone)][places]
                     keys = pair_keys(hashes, places)
-                    before = np.roll(one[places], 1)
+                    before = np.roll(one, 1)
                     own = block_of(keys, blocks)
                     mine = (own >= first) & (own < end)
                     both = np.zeros(len(keys))
                     both[mine] = COUNTS[pairs.value.levels(keys[mine])]
-                    both = np.minimum(both, np.minimum(before, one[places]))
-                    chance = (one[places] + unseen) / 10 ** scale
+                    both = np.minimum(both, np.minimum(before, one))
+                    chance = (one + unseen) / 10 ** scale
                     logs = np.where(mine, np.log10((both + prior * chance) / (before + prior)), 0)
                     columns = [*batch.columns[:3], pa.array(np.add.reduceat(logs, starts))]
                     if first:  # the exact part is done with the first slice
