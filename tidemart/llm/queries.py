@@ -12,8 +12,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm import (byte_bpe, chunk_bpe, exact_dedup, lm_scoring, packing, quality, secret_scan, sharding, simhash,
-                          vector_dedup, warc)
+from tidemart.llm import (byte_bpe, chunk_bpe, decontamination, exact_dedup, lexical_search, lm_scoring, packing, quality, secret_scan,
+                          sharding, simhash, vector_dedup, warc)
 from tidemart.llm.rows import read_table, stored
 from tidemart.session import job_folder
 
@@ -108,3 +108,16 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of at most 2048 tokens."""
     return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), END_ID)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the number of its words that stand in benchmark passages, and a digest of the items."""
+    found = decontamination.find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def search_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best documents for each benchmark item."""
+    found = lexical_search.search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("found_id").alias("doc_id"), "score")
