@@ -15,6 +15,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Characters that every Unicode version puts in the same class; other texts take the slower library.
 COMMON = re.compile(r"[\t\n\r\x20-\x7e¡-¬®-ȳ‐-‧€]*")
 
+#: The fast encoder gives up within a million white-space characters in a row; the other one takes them.
+LONG_BLANK = re.compile(r"\s{100000}")
+
 
 def read_tokenizer(path: str) -> str:
     """The tokenizer file's text, to be sent to the workers."""
@@ -44,7 +47,8 @@ class ByteBpe:
         self.fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
-        if COMMON.fullmatch(text) and not any(s in text for s in self.special):
+        blank = len(text) >= 100_000 and LONG_BLANK.search(text)
+        if not blank and COMMON.fullmatch(text) and not any(s in text for s in self.special):
             return np.array(self.fast.encode_ordinary(text), "<u4")
         return np.array(self.exact.encode(text, add_special_tokens=False).ids, "<u4")
 
