@@ -28,6 +28,13 @@ def test_plan_shape(spark, name):
 
 def test_scans_read_only_needed_columns(spark):
     plan = plan_text(JOBS["dws_cart_users"](spark, sf_folder("sf0.001")))
-    assert "ReadSchema: struct<seq:bigint,before:map<string,string>,after:map<string,string>," in plan
+    assert "ReadSchema: struct<before:map<string,string>,after:map<string,string>,source:map<string,string>,op:string>" in plan
     log_plan = plan_text(JOBS["dirty_log_hourly"](spark, sf_folder("sf0.001")))
     assert "ReadSchema: struct<seq:bigint,record_time:timestamp,value:string>" in log_plan
+
+
+@pytest.mark.parametrize("name", ["page_path_transitions", "dws_user_login", "search_word_conversion", "dws_traffic_overview"])
+def test_log_records_are_parsed_once(spark, name):
+    """Two reads of each record's text: one that tells whether it is a single object, one that takes its fields."""
+    plan = plan_text(JOBS[name](spark, sf_folder("sf0.001")))
+    assert 0 < plan.count("from_json") <= 2 * plan.count("Scan parquet")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemart.functions.times import day_number, number_ms
 from tidemart.functions.values import is_blank
+from tidemart.sources.stores import stored
 
 STREAMS = ("dirty", "err", "start", "page", "display", "action")
 TEXT_MAP = "map<string,string>"
@@ -77,7 +78,9 @@ def parse_records(records: DataFrame) -> DataFrame:
     ts = F.when(fast, number_ms(F.col("_j")["ts"])).when(F.col("_one"), number_ms(_variant_field("$.ts", "string")))
     fields = [F.when(fast, F.col("_j")[name]).when(F.col("_one"), _variant_field(f"$.{name}", dtype)).alias(name)
               for name, dtype in FIELDS.items()]
-    out = typed.select("seq", "record_time", "value", is_object.alias("is_object"), ts.alias("ts"), *fields)
+    parsed = F.struct(is_object.alias("is_object"), ts.alias("ts"), *fields)
+    # Filters aren't moved below a generator; below a projection they would take copies of the whole parse with them.
+    out = typed.select("seq", "record_time", "value", F.inline(F.array(parsed)))
     return out.withColumn("mid", F.col("common")["mid"])
 
 
@@ -96,9 +99,8 @@ def new_visitor_anchor(records: DataFrame, order: tuple[str, ...] = ("ts", "seq"
     The device's first record (by ``order``) fixes the day on which it was new:
     that record's own day when it says ``is_new = '1'``, else the day before.
 
-    ``records`` are landed records (``seq``, ``record_time``, ``value``); the
-    same de-duplicated input as the records being repaired, so the plan reads
-    and shuffles the log once for both. Only the three needed fields are
+    ``records`` are landed records (``seq``, ``record_time``, ``value``); copies
+    don't matter, so they need no shuffle first. Only the three needed fields are
     parsed, and the aggregation is reduced map-side, so a device sending a
     large share of all records costs no more than any other. A record the
     narrow view cannot fit has no usable ``common`` object, hence no device
@@ -134,9 +136,10 @@ def repair_new_visitor(records: DataFrame, anchors: DataFrame) -> DataFrame:
     """Replace ``common.is_new`` '1' by '0' on any day other than the device's anchor day.
 
     Records without ``mid`` or ``ts`` are left as they are. The join back to
-    the records is on device id; the anchor table has one row per device and
-    adaptive execution either broadcasts it (when measured small) or splits a
-    hot device's partition (skew join), so no single task holds a hot device.
+    the records is on device id. ``anchors`` has one row per device; stored
+    before the join (see ``repaired_records``), it is broadcast when small, else
+    a hot device's records are split over tasks (adaptive skew join, which
+    can't split what an aggregation above it has brought together).
     Keeps the flag as sent in ``sent_is_new``.
     """
     j = records.join(anchors, "mid", "left")
@@ -153,8 +156,8 @@ def repaired_records(app_log: DataFrame, order: tuple[str, ...] = ("ts", "seq"))
     ``order`` picks each device's first record: device time by default, or
     arrival (``("record_time", "seq")``) as a stream sees it.
     """
-    landed = distinct_records(app_log)
-    return repair_new_visitor(parse_records(landed), new_visitor_anchor(landed, order))
+    anchors = stored(new_visitor_anchor(app_log, order), "new-visitor-anchors")
+    return repair_new_visitor(log_records(app_log), anchors)
 
 
 # --- the split ----------------------------------------------------------------------------
