@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -11,7 +12,8 @@ from tidemart.plans.trade_facts import cart_state_events, cart_state_rows
 from tidemart.sources.tables import read_trade_changes
 from tidemart.streaming.cart_state import read_cart_state, run_cart_state
 from tidemart.streaming.runner import app_log_stream, change_stream
-from tidemart.streaming.summaries import read_login, run_summary
+from tidemart.streaming import summaries
+from tidemart.streaming.versions import VersionedTable
 from tidemart.sources.tables import read_app_log
 
 
@@ -23,7 +25,9 @@ def land_segments(spark, changes, folder, parts, order=("ts_ms", "seq")):
             os.path.join(folder, f"seg{i}"))
 
 
-def test_cart_state_stream_across_restart(spark, tmp_path):
+@pytest.mark.parametrize("stopped", ["before the switch", "after the switch"])
+def test_cart_state_stream_across_a_crash(spark, tmp_path, monkeypatch, stopped):
+    """The second of four batches dies around the switch to its version; then the job goes on from its checkpoint."""
     changes = read_trade_changes(spark, sf_folder("sf0.01"))
     staging = str(tmp_path / "staging")
     land_segments(spark, changes, staging, 4)
@@ -36,42 +40,63 @@ def test_cart_state_stream_across_restart(spark, tmp_path):
         os.symlink(os.path.join(src, name), topic / f"trade_changes-{i}.parquet")
 
     table, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
-    for i in (1, 2):
-        publish(i)
+    switch = VersionedTable._switch
+
+    def dying(self, places, version):
+        if version == 1 and stopped == "before the switch":
+            raise OSError("stopped for the test")
+        switch(self, places, version)
+        if version == 1:
+            raise OSError("stopped for the test")
+
+    publish(1)
     run_cart_state(spark, change_stream(spark, str(topic), "trade_changes"), table, checkpoint)
+    first = rows_of_spark(read_cart_state(spark, table))
+    publish(2)
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped for the test"):
+        patched.setattr(VersionedTable, "_switch", dying)
+        run_cart_state(spark, change_stream(spark, str(topic), "trade_changes"), table, checkpoint)
+    assert (rows_of_spark(read_cart_state(spark, table)) == first) == (stopped == "before the switch")
     for i in (3, 4):
         publish(i)
     run_cart_state(spark, change_stream(spark, str(topic), "trade_changes"), table, checkpoint)
     run_cart_state(spark, change_stream(spark, str(topic), "trade_changes"), table, checkpoint)
     expected = cart_state_rows(cart_state_events(changes))
     assert rows_of_spark(read_cart_state(spark, table)) == rows_of_spark(expected)
-    batches = spark.read.parquet(os.path.join(table, "_merged_batches")).count()
-    assert batches == 4
+    assert VersionedTable(spark, table, "ds").version() == 3
 
 
-def test_login_stream_independent_of_batches(spark, tmp_path):
-    """Three segments over two runs give the same counts as one run over everything."""
-    logs = read_app_log(spark, sf_folder("sf0.01"))
+@pytest.mark.parametrize("kind, read", [("login", summaries.read_login), ("overview", summaries.read_overview)])
+def test_summary_stream_independent_of_batches(spark, tmp_path, kind, read):
+    """Five segments over two runs give the windows of one run over everything, each of them once, when it closes."""
+    logs = read_app_log(spark, sf_folder("sf0.001"))
     staging = str(tmp_path / "staging")
-    land_segments(spark, logs, staging, 3, order=("record_time", "seq"))
+    land_segments(spark, logs, staging, 5, order=("record_time", "seq"))
     topic = tmp_path / "topic"
     topic.mkdir()
-    for i in (1, 2, 3):
+
+    def run(folder, name):
+        summaries.run_summary(spark, kind, app_log_stream(spark, str(folder)), str(tmp_path / f"out-{name}"),
+                              str(tmp_path / f"state-{name}"), str(tmp_path / f"checkpoint-{name}"))
+        return rows_of_spark(read(spark, str(tmp_path / f"out-{name}")))
+
+    early = []
+    for i in range(1, 6):
         src = os.path.join(staging, f"seg{i}")
         name = [f for f in os.listdir(src) if f.endswith(".parquet")][0]
         os.symlink(os.path.join(src, name), topic / f"app_log-{i}.parquet")
-        if i == 2:
-            run_summary(spark, "login", app_log_stream(spark, str(topic)), str(tmp_path / "out"),
-                        str(tmp_path / "state"), str(tmp_path / "ck"))
-    run_summary(spark, "login", app_log_stream(spark, str(topic)), str(tmp_path / "out"),
-                str(tmp_path / "state"), str(tmp_path / "ck"))
+        if i == 3:
+            early = run(topic, "parts")
+    parts = run(topic, "parts")
     whole = tmp_path / "whole"
     whole.mkdir()
-    os.symlink(os.path.join(sf_folder("sf0.01"), "app_log.parquet"), whole / "app_log.parquet")
-    run_summary(spark, "login", app_log_stream(spark, str(whole)), str(tmp_path / "out1"),
-                str(tmp_path / "state1"), str(tmp_path / "ck1"))
-    assert rows_of_spark(read_login(spark, str(tmp_path / "out"))) == rows_of_spark(
-        read_login(spark, str(tmp_path / "out1")))
+    os.symlink(os.path.join(sf_folder("sf0.001"), "app_log.parquet"), whole / "app_log.parquet")
+    assert parts == run(whole, "whole")
+    assert early and set(early) < set(parts)
+    by = ["w"] if kind == "login" else ["w", "vc", "ch", "ar", "is_new"]
+    written = spark.read.parquet(str(tmp_path / "out-parts"))
+    assert written.count() == written.select(*by).distinct().count()
+    assert written.select("batch").distinct().count() > 2
 
 
 def test_dimension_stream_with_rule_changes_between_batches(spark, tmp_path):

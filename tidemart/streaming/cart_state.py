@@ -2,58 +2,38 @@
 
 Each micro-batch's cart changes become cells (value and position per
 column), which are merged with the stored cells of the days the batch
-touches; only those day partitions are rewritten. The merged rows are
-checkpointed before the write, so the partitions being replaced are never
-read while they are overwritten. A batch id already recorded is skipped, so a
-batch replayed after a restart is not merged twice (and would change nothing
-if it were: the merge is idempotent).
+touches. The merged days are published as a new version of the table (see
+``versions``), so a job that is stopped at any point leaves the old version or
+the new one. A batch replayed after its version is out is skipped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tidemart.plans.trade_facts import cart_state_cells, cart_state_view, merge_cart_cells
 from tidemart.operators.cdc import source_table
 from tidemart.session import checkpoint_root
 from tidemart.streaming.runner import run_until_caught_up
+from tidemart.streaming.versions import VersionedTable
 
-BATCH_LOG = "_merged_batches"
 
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":  # anything else would restart from nothing
-            raise
-        return None
-
-
-def _read_cells(spark: SparkSession, table: str) -> DataFrame | None:
-    """Stored cells; the day comes back from the folder name, so it is typed as text again."""
-    cells = _read_or_none(spark, f"{table}/cells")
-    return None if cells is None else cells.withColumn("ds", F.col("ds").cast("string"))
+def cells_table(spark: SparkSession, table: str) -> VersionedTable:
+    return VersionedTable(spark, table, "ds")
 
 
 def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int) -> None:
-    log = _read_or_none(spark, f"{table}/{BATCH_LOG}")
-    if log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
+    target = cells_table(spark, table)
+    if target.version() >= batch_id:
         return
     events = batch.filter((source_table() == "cart_info") & F.col("op").isin("c", "u", "r")
                           & F.col("after")["id"].isNotNull())
     cells = cart_state_cells(events)
     days = [r.ds for r in cells.select("ds").distinct().collect()]
-    if days:
-        stored = _read_cells(spark, table)
-        if stored is not None:
-            cells = stored.filter(F.col("ds").isin(days)).unionByName(cells)
-        merged = merge_cart_cells(cells).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("ds").parquet(f"{table}/cells"))
-    spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(f"{table}/{BATCH_LOG}")
+    stored = target.read(days)
+    merged = merge_cart_cells(cells if stored is None else stored.unionByName(cells)).checkpoint(eager=True)
+    target.publish(merged, batch_id, days)
 
 
 def run_cart_state(spark: SparkSession, changes: DataFrame, table: str, checkpoint: str) -> None:
@@ -65,4 +45,4 @@ def run_cart_state(spark: SparkSession, changes: DataFrame, table: str, checkpoi
 
 def read_cart_state(spark: SparkSession, table: str) -> DataFrame:
     """The published table."""
-    return cart_state_view(_read_cells(spark, table))
+    return cart_state_view(cells_table(spark, table).read())

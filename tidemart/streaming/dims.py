@@ -9,9 +9,9 @@ Each micro-batch:
    changed (columns, row key, sink or acceptance);
 4. merges the batch's events into the stored cell versions of the other
    tables (the fold is associative, so this equals a fold of everything);
-5. rewrites only the touched tables' cell versions (partitioned by table),
-   after checkpointing the merged rows so no partition is read while it is
-   being overwritten.
+5. publishes the touched tables' cell versions as a new version of the whole
+   (see ``versions``), without the tables whose rule is gone. A job that is
+   stopped at any point leaves the old version or the new one.
 
 The published tables are the final rows of the current, accepted rules.
 """
@@ -20,24 +20,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tidemart.operators.cdc import source_table
 from tidemart.operators.dims import cell_versions, final_rows, merge_cell_versions, routed_dim_events
 from tidemart.operators.rules import DIM_RULE_TABLE, current_dim_rules
 from tidemart.streaming.runner import run_until_caught_up
 from tidemart.streaming.state import BatchState
+from tidemart.streaming.versions import VersionedTable
 
 RULE_FIELDS = ["sink_table", "sink_columns", "sink_row_key", "accepted"]
 
 
-def _stored_cells(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{table}/cells")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":  # anything else would restart from nothing
-            raise
-        return None
+def cells_table(spark: SparkSession, table: str) -> VersionedTable:
+    return VersionedTable(spark, table, "sink_table")
 
 
 def _changed_rules(before: DataFrame | None, after: DataFrame) -> DataFrame:
@@ -51,6 +46,9 @@ def _changed_rules(before: DataFrame | None, after: DataFrame) -> DataFrame:
 
 
 def maintain_batch(spark: SparkSession, state: BatchState, table: str, batch: DataFrame, batch_id: int) -> None:
+    target = cells_table(spark, table)
+    if target.version() >= batch_id:
+        return
     batch = batch.checkpoint(eager=True)
     is_rule = source_table() == F.lit(DIM_RULE_TABLE)
     state.write("rule_events", batch.filter(is_rule), batch_id)
@@ -68,18 +66,15 @@ def maintain_batch(spark: SparkSession, state: BatchState, table: str, batch: Da
     steady_rules = rules_now.filter(~F.col("source_table").isin(changed)) if changed else rules_now
     fresh = cell_versions(routed_dim_events(batch.filter(~is_rule), steady_rules))
     touched = [r.sink_table for r in fresh.select("sink_table").distinct().collect()]
-    stored = _stored_cells(spark, table)
-    parts = [fresh]
-    if stored is not None and touched:
-        parts.append(stored.filter(F.col("sink_table").isin(touched)))
-    merged = parts[0] if len(parts) == 1 else merge_cell_versions(parts[0].unionByName(parts[1]))
+    stored = target.read(touched)
+    merged = fresh if stored is None else merge_cell_versions(fresh.unionByName(stored))
+    rebuilt_tables = []
     if rebuilt is not None:
         rebuilt_tables = [r.sink_table for r in rules_now.filter(F.col("source_table").isin(changed)).collect()]
         merged = merged.filter(~F.col("sink_table").isin(rebuilt_tables)).unionByName(rebuilt)
-    merged = merged.checkpoint(eager=True)
-    if merged.limit(1).count() > 0:
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("sink_table").parquet(f"{table}/cells"))
+    ruled = {r.sink_table for r in rules_now.filter("accepted").collect()}
+    gone = [t for t in target.parts() if t not in ruled]
+    target.publish(merged.checkpoint(eager=True), batch_id, touched + rebuilt_tables, gone)
 
 
 def run_dimensions(spark: SparkSession, changes: DataFrame, table: str, state_root: str, checkpoint: str) -> None:
@@ -93,5 +88,5 @@ def read_dimensions(spark: SparkSession, table: str, state_root: str) -> DataFra
     """The published tables: final rows of the current, accepted rules."""
     state = BatchState(spark, state_root)
     rules = current_dim_rules(state.read("rule_events", 1 << 62)).filter("accepted").select("sink_table")
-    cells = spark.read.parquet(f"{table}/cells")
+    cells = cells_table(spark, table).read()
     return final_rows(cells.join(rules.distinct(), "sink_table", "left_semi"))
