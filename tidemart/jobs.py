@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.functions.times import ms_date
-from tidemart.plans import (change_log, dimensions, profiles, search, trade_facts, trade_reports,
+from tidemart.plans import (change_log, dimensions, profiles, search, trade_facts, trade_history, trade_reports,
                             trade_summaries, traffic)
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -91,6 +91,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "dwd_user_behavior": profiles.dwd_user_behavior,
     "user_profile_tags": profiles.user_profile_tags,
     "user_behavior_wide": profiles.user_behavior_wide,
+    "order_lines_as_sold": trade_history.order_lines_as_sold,
     "validated_changes": change_log.validated_changes,
 }
 

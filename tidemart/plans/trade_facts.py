@@ -54,6 +54,18 @@ def lookup(df: DataFrame, dic: DataFrame, code: str, name: str, how: str = "inne
 
 # --- order lines --------------------------------------------------------------------------
 
+def line_values(a: Column) -> list[Column]:
+    """The typed columns of an order line from its row image."""
+    create_time = parse_time(a["create_time"])
+    sku_num = integer(a["sku_num"])
+    return [a["sku_id"].alias("sku_id"), a["sku_name"].alias("sku_name"), ts_date(create_time).alias("date_id"),
+            create_time.alias("create_time"), sku_num.alias("sku_num"),
+            line_amount(sku_num, money(a["order_price"])).alias("split_original_amount"),
+            money(a["split_activity_amount"]).alias("split_activity_amount"),
+            money(a["split_coupon_amount"]).alias("split_coupon_amount"),
+            money(a["split_total_amount"]).alias("split_total_amount")]
+
+
 def order_lines(trade: DataFrame) -> DataFrame:
     """Order lines joined to their order, activity and coupon (one row per line id).
 
@@ -78,18 +90,7 @@ def order_lines(trade: DataFrame) -> DataFrame:
     orders = latest_by(orders, ["order_id"], ["sts", "seq"]).drop("sts", "seq")
     lines = latest_by(lines.join(orders, "order_id"), ["id"], ["sts", "seq"])
 
-    a = F.col("after")
-    create_time = parse_time(a["create_time"])
-    sku_num = integer(a["sku_num"])
-    shaped = lines.select(
-        "id", "order_id", "user_id", "province_id", a["sku_id"].alias("sku_id"), a["sku_name"].alias("sku_name"),
-        ts_date(create_time).alias("date_id"), create_time.alias("create_time"),
-        sku_num.alias("sku_num"),
-        line_amount(sku_num, money(a["order_price"])).alias("split_original_amount"),
-        money(a["split_activity_amount"]).alias("split_activity_amount"),
-        money(a["split_coupon_amount"]).alias("split_coupon_amount"),
-        money(a["split_total_amount"]).alias("split_total_amount"),
-        F.col("sts").alias("ts_ms"))
+    shaped = lines.select("id", "order_id", "user_id", "province_id", *line_values(F.col("after")), F.col("sts").alias("ts_ms"))
     return shaped.join(activity, "id", "left").join(coupon, "id", "left").select(*LINE_COLUMNS)
 
 
