@@ -92,6 +92,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "user_profile_tags": profiles.user_profile_tags,
     "user_behavior_wide": profiles.user_behavior_wide,
     "order_lines_as_sold": trade_history.order_lines_as_sold,
+    "search_smart_tokens": search.search_smart_tokens,
+    "rolling_active_devices": traffic.rolling_active_devices,
+    "shop_table_daily_changes": change_log.shop_table_daily_changes,
+    "channel_order_attribution": trade_history.channel_order_attribution,
+    "payment_reconciliation": trade_history.payment_reconciliation,
     "validated_changes": change_log.validated_changes,
 }
 

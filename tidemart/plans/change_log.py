@@ -6,14 +6,16 @@ the jobs that decide what is clean.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemart.functions.times import DAY_MS, day_number, ms_date
 from tidemart.operators.cdc import (CHANGE_OPS, canonical_map, latest_by, row_image, source_db, source_ms, source_table,
                                     table_filter)
 from tidemart.operators.dims import SHOP_DB
 from tidemart.operators.rules import fact_rule_versions, keep_columns
 from tidemart.session import job_folder, use_warehouse_clock
+from tidemart.sources.stores import stored
 from tidemart.sources.tables import read_config_changes, read_shop_changes, read_trade_changes
 
 ENVELOPE_FIELDS = ["before", "after", "source", "op", "ts_ms"]
@@ -79,6 +81,29 @@ def current_rows(log: DataFrame) -> DataFrame:
     return last.filter(F.col("cells").isNotNull()).select("table_name", "row_key", "cells")
 
 
+def daily_changes(log: DataFrame) -> DataFrame:
+    """What each UTC day did to each row of an upsert log, all told: ``change_date, table_name, row_key, change, cells``.
+
+    Of a row's records of a day the latest counts. It is compared with the state that the day
+    before left, so what was changed back, or created and deleted within the day, doesn't come out.
+    The result is an upsert log by day: null ``cells`` delete the row.
+    """
+    row = ["table_name", "row_key"]
+    days = latest_by(log.filter(F.col("sts").isNotNull()).withColumn("day", day_number(F.col("sts"))), [*row, "day"], ["sts", "seq"])
+    content = F.when(F.col("cells").isNotNull(), canonical_map(F.col("cells")))
+    states = days.withColumn("new", content)
+    states = states.withColumn("old", F.lag("new").over(Window.partitionBy(*row).orderBy("day")))
+    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    return states.filter(~F.col("new").eqNullSafe(F.col("old"))).select(
+        ms_date(F.col("day") * DAY_MS).alias("change_date"), *row, change.alias("change"), "cells")
+
+
+def apply_daily_changes(changes: DataFrame) -> DataFrame:
+    """The rows that all daily changes together leave, for copies that follow day by day."""
+    last = latest_by(changes, ["table_name", "row_key"], ["change_date"])
+    return last.filter(F.col("cells").isNotNull()).select("table_name", "row_key", "cells")
+
+
 def validate_changes(changes: DataFrame) -> DataFrame:
     """Each event with ``valid`` and the first failed check as ``reason``."""
     reason = failed_check()
@@ -201,3 +226,13 @@ def shop_table_rows(spark: SparkSession, folder: str, tables: list[str] | None =
 def shop_table_replica(spark: SparkSession, folder: str) -> DataFrame:
     """Current rows of every shop table, all cells as last written."""
     return shop_table_rows(spark, folder)
+
+
+def shop_table_daily_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's net changes of every shop table, deletes included, so that copies elsewhere can follow day by day.
+
+    Events whose change time isn't a whole number belong to no day and are left out.
+    """
+    use_warehouse_clock(spark)
+    dated = read_shop_changes(spark, folder).filter(F.col("source")["ts_ms"].rlike("^-?[0-9]+$"))
+    return stored(daily_changes(row_log(dated)), "daily-changes")

@@ -20,7 +20,9 @@ from tidemart.functions.values import is_blank
 from tidemart.operators.logs import log_records, page_rows, repaired_records, split_records
 from tidemart.operators.expiry import repair_new_visitor_with_expiry
 from tidemart.operators.scans import running_max_before, window_end_ms
+from tidemart.operators.sketches import daily_sketches, distinct_in
 from tidemart.session import use_warehouse_clock
+from tidemart.sources.stores import stored
 from tidemart.sources.tables import read_app_log
 
 SUMMARY_WINDOW_MS = 10_000
@@ -251,6 +253,19 @@ def daily_device_uv_approx(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.approx_count_distinct("mid", 0.01).cast("double").alias("devices_estimate")))
 
 
+def rolling_active_devices(spark: SparkSession, folder: str, spans: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """Approximate devices with a page view in the week and the month that end with each day.
+
+    The log is read once, into one stored sketch per day; all ranges are answered from these.
+    """
+    pages = page_rows(_records(spark, folder)).filter(F.col("ts").isNotNull() & F.col("mid").isNotNull())
+    sketches = stored(daily_sketches(pages.select(day_number(F.col("ts")).alias("day"), "mid"), "day", "mid"), "daily-device-sketches")
+    ranges = sketches.select(F.col("day").alias("last_day"), F.explode(F.array(*map(F.lit, spans))).alias("days")).withColumn(
+        "first_day", F.col("last_day") - F.col("days") + 1)
+    return distinct_in(sketches, ranges, "day").select(
+        ms_date(F.col("last_day") * DAY_MS).alias("cur_date"), "days", F.col("estimate").alias("devices_estimate"))
+
+
 def late_row_flags(spark: SparkSession, folder: str, size_ms: int = SUMMARY_WINDOW_MS) -> DataFrame:
     """Pages a zero-delay watermark would drop: the window closed before they arrived.
 
