@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +21,21 @@ FORMATS = [
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SPAN = "struct<start:int,rank:int,end:int,kind:string>"
+#: Characters that a match can hold.
+INSIDE = r"""A-Za-z0-9+/_.=\-"':\x20"""
+
+
+def by_blocks(text: Column, size: int, result: Callable[[Column, Column], Column]) -> Column:
+    """An array of ``result(block, place)`` for the blocks of a text, each of about ``size`` characters.
+
+    Blocks end where no match can go on, so each is searched by itself. Work on one match may then
+    run through its whole block, and long texts still take time in proportion to their length.
+    """
+    blocks = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{size}}}[{INSIDE}]*+(?:[^{INSIDE}]|\z)"), F.lit(0))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("places"))
+    places = F.aggregate(blocks, start, lambda so_far, block: F.struct(
+        (so_far["at"] + F.length(block)).alias("at"), F.concat(so_far["places"], F.array(so_far["at"])).alias("places")), lambda s: s["places"])
+    return F.zip_with(blocks, places, result)
 
 
 def format_spans(text: Column, kind: str, pattern: str, group: int, least: int, rank: int) -> Column:
@@ -139,35 +157,50 @@ def find_secrets(docs: DataFrame, ratios: list[float], text_column: str = "text"
     others stay as they are.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    known = F.concat(*[format_spans(text, kind, pattern, group, least, rank)
-                       for rank, (kind, pattern, group, least) in enumerate(FORMATS)])
-    by_model = F.when(text.rlike(CANDIDATE), random_spans(text, ratios, least_score)).otherwise(F.array().cast(f"array<{SPAN}>"))
-    found = docs.withColumn(output, F.struct(known.alias("known"), by_model.alias("by_model")))
-    known, by_model = F.col(output)["known"], F.col(output)["by_model"]
+    nothing = F.array().cast(f"array<{SPAN}>")
+
+    def searched(block: Column, place: Column) -> Column:
+        known = F.concat(*[format_spans(block, kind, pattern, group, least, rank)
+                           for rank, (kind, pattern, group, least) in enumerate(FORMATS)])
+        by_model = F.when(block.rlike(CANDIDATE), random_spans(block, ratios, least_score)).otherwise(nothing)
+        return F.struct(place.alias("place"), F.array_sort(known).alias("known"), by_model.alias("by_model"))
 
-    def covered(span: Column) -> Column:
-        """Whether known spans, taken in order, leave no gap from the span's start to its end."""
-        reach = F.aggregate(F.array_sort(known), span["start"], lambda at, k: F.when(k["start"] <= at, F.greatest(at, k["end"])).otherwise(at))
-        return reach >= span["end"]
+    any_match = reduce(or_, [text.rlike(pattern) for pattern in (CANDIDATE, *(f[1] for f in FORMATS))])
+    found = docs.withColumn(output, F.when(any_match, by_blocks(text, 4096, searched)))
 
-    free = F.filter(by_model, lambda s: ~covered(s))
-    return found.withColumn(output, F.array_sort(F.concat(known, free)))
+    def judged(block: Column) -> Column:
+        def covered(span: Column) -> Column:
+            """Whether known spans, taken in order, leave no gap from the span's start to its end."""
+            reach = F.aggregate(block["known"], span["start"], lambda at, k: F.when(k["start"] <= at, F.greatest(at, k["end"])).otherwise(at))
+            return reach >= span["end"]
+
+        spans = F.array_sort(F.concat(block["known"], F.filter(block["by_model"], lambda s: ~covered(s))))
+        return F.transform(spans, lambda s: F.struct((s["start"] + block["place"]).alias("start"), s["rank"].alias("rank"),
+                                                     (s["end"] + block["place"]).alias("end"), s["kind"].alias("kind")))
+
+    return found.withColumn(output, F.coalesce(F.flatten(F.transform(output, judged)), nothing))
 
 
 def masked_text(spans_column: str, text_column: str = "text", mark: str = "<SECRET>") -> Column:
     """The text with each span replaced by ``mark``; texts without spans, null ones too, stay unchanged.
 
-    Overlapping spans (a hexadecimal string assigned to a password) are replaced once.
+    The spans are those that ``find_secrets`` gives. Overlapping ones (a hexadecimal string
+    assigned to a password) are replaced once.
     """
     text, spans = F.col(text_column), F.col(spans_column)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def step(so_far: Column, span: Column) -> Column:
-        begin, end = span["start"], span["end"]
-        between = F.substring(text, so_far["at"] + 1, F.greatest(begin - so_far["at"], F.lit(0)))
-        fresh = begin >= so_far["at"]
-        return F.struct(F.greatest(so_far["at"], end).alias("at"),
-                        F.when(fresh, F.concat(so_far["out"], between, F.lit(mark))).otherwise(so_far["out"]).alias("out"))
+    def masked_block(block: Column, place: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+        def step(so_far: Column, span: Column) -> Column:
+            begin, end = span["start"] - place, span["end"] - place
+            between = F.substring(block, so_far["at"] + 1, F.greatest(begin - so_far["at"], F.lit(0)))
+            fresh = begin >= so_far["at"]
+            return F.struct(F.greatest(so_far["at"], end).alias("at"),
+                            F.when(fresh, F.concat(so_far["out"], between, F.lit(mark))).otherwise(so_far["out"]).alias("out"))
+
+        own = F.filter(spans, lambda s: (s["start"] >= place) & (s["start"] < place + F.length(block)))
+        return F.aggregate(own, start, step, lambda s: F.concat(s["out"], F.substring(block, s["at"] + 1, F.length(block))))
 
-    masked = F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    masked = F.array_join(by_blocks(text, 1 << 16, masked_block), "")
     return F.when(F.size(spans) > 0, masked).otherwise(text)
