@@ -119,6 +119,14 @@ def document_statistics(docs: DataFrame, id_column: str = "doc_id", text_column:
     return source.mapInArrow(run, f"{ROW[0]} long, {ROW[1]} long, `{id_column}` {kind}, features array<float>")
 
 
+def labelled_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", label_column: str = "quality",
+                       max_rows: int = 20_000) -> DataFrame:
+    """The rows of ``docs`` that ``fit_quality`` would choose to learn from, found by their ids alone."""
+    known = labels.where(F.col(label_column).isNotNull()).select(id_column).distinct()
+    chosen = docs.select(id_column).join(known, id_column, "left_semi").distinct().orderBy(F.xxhash64(id_column), id_column).limit(max_rows)
+    return docs.join(F.broadcast(stored(chosen, "labelled-ids")), id_column, "left_semi").select(docs.columns)  # at most max_rows ids
+
+
 def fit_quality(features: DataFrame, labels: DataFrame, id_column: str = "doc_id", label_column: str = "quality",
                 may_learn: Column | None = None, max_rows: int = 20_000) -> Trees:
     """Train on at most ``max_rows`` labelled documents, those with the smallest hashes of their ids.
