@@ -20,25 +20,25 @@ from tidemart.session import build_session, job_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects, null and empty texts like any others. Without labels none goes."""
     labels = read_table(spark, folder, "labels")
-    trees = quality.fit_quality(stored(quality.document_statistics(docs), "quality-features"), labels)
+    trees = quality.fit_quality(quality.document_statistics(quality.labelled_documents(docs, labels)), labels)
     return quality.good_documents(docs, trees, ACCEPTED)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group with equal texts."""
+    """Keep one document of each group with equal texts; all null and empty ones are one group."""
     return without(docs, exact_dedup.exact_duplicates(docs).where("not kept"), "exact-copies")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates; texts without words are one group."""
     prints = stored(simhash.fingerprints(docs), "simhash-prints")
     return without(docs, simhash.near_duplicates(prints).where("not kept"), "near-copies")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace secrets by a mark; documents without any stay as they are."""
+    """Replace secrets by a mark; documents without any, null texts among them, stay as they are."""
     ratios = secret_scan.train_markov(secret_scan.labelled_samples(docs, "doc_id", "text"))
     found = secret_scan.find_secrets(docs, ratios, output="secret_spans_")
     masked = found.withColumn("text", secret_scan.masked_text("secret_spans_"))
