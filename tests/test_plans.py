@@ -7,7 +7,7 @@ import pytest
 from tests.conftest import sf_folder
 from tidemart.jobs import JOBS
 
-VECTORIZED_PYTHON = {"search_keyword_tokens", "dws_search_keywords", "keyword_daily_top10",
+VECTORIZED_PYTHON = {"search_keyword_tokens", "search_smart_tokens", "dws_search_keywords", "keyword_daily_top10",
                      "lexicon_match_search_terms", "repair_new_visitor_ttl", "search_word_conversion",
                      "dwd_user_behavior", "user_profile_tags"}
 
