@@ -4,7 +4,8 @@
 runs one job over the raw tables in the input folder and writes its result to a new
 folder. Jobs in ``ROUTES`` write one folder for each destination, those in ``DATED`` one for
 each day. ``--strict`` makes ``validated_changes`` fail on the first invalid event. With ``upsert``, the fact
-tables in ``KEYS`` are written as keyed records, ready for an upsert topic.
+tables in ``KEYS`` are written as keyed records, ready for an upsert topic. ``--replace`` publishes the result
+as a new version of the table at the output, which may exist: ``lexicon_load`` replaces the stored word list so.
 """
 
 from __future__ import annotations
@@ -112,7 +113,7 @@ KEYS = {"dwd_order_detail": "id", "dwd_order_cancel": "id", "dwd_payment_success
 
 def main(argv: list[str] | None = None) -> None:
     from tidemart.session import build_session
-    from tidemart.sources.sinks import upsert_records, write_table
+    from tidemart.sources.sinks import replace_table, upsert_records, write_table
 
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("job", choices=sorted(JOBS))
@@ -121,18 +122,23 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "upsert"])
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--strict", action="store_true")
+    parser.add_argument("--replace", action="store_true", help="publish the result as a new version of the whole table at the output")
     args = parser.parse_args(argv)
     if args.format == "upsert" and args.job not in KEYS:
         parser.error(f"{args.job} has no key; these have one: {', '.join(KEYS)}")
     if args.strict and args.job != "validated_changes":
         parser.error("--strict is for validated_changes")
+    if args.replace and args.format != "parquet":
+        parser.error("--replace is for Parquet tables")
     spark = build_session(args.master)
     result = JOBS[args.job](spark, args.input, **({"strict": True} if args.strict else {}))
     route = ROUTES.get(args.job)
     if args.job in DATED:
         route = "event_date"
         result = result.withColumn(route, ms_date(F.col(DATED[args.job])))
-    if args.format == "upsert":
+    if args.replace:
+        replace_table(result, args.output)
+    elif args.format == "upsert":
         write_table(upsert_records(result, KEYS[args.job]), args.output, "json")
     else:
         write_table(result, args.output, args.format, route)

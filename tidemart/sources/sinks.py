@@ -1,14 +1,17 @@
 """Sinks: where job results go.
 
-None of them replaces what is there: a path that exists is an error, so a job run twice
-by mistake leaves the first result as it is.
+``write_table`` never replaces what is there: a path that exists is an error, so a job run twice
+by mistake leaves the first result as it is. ``replace_table`` publishes a new version of a whole
+table, such as a word list that is loaded again; readers see the old version until the new one is complete.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemart.streaming.versions import VersionedTable
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", route_column: str | None = None) -> None:
     """A whole result as Parquet or JSON lines, in one folder for each value of ``route_column`` if given."""
@@ -19,6 +22,18 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", route_column: st
         writer.parquet(path)
 
 
+def replace_table(df: DataFrame, root: str) -> None:
+    """Make ``df`` the whole content of the versioned table under ``root``, which is created if need be."""
+    table = VersionedTable(df.sparkSession, root, "part")
+    table.publish(df.withColumn("part", F.lit("all")), table.version() + 1, ["all"])
+
+
+def read_replaced_table(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current version of a table written by ``replace_table``; None if it is empty."""
+    rows = VersionedTable(spark, root, "part").read()
+    return None if rows is None else rows.drop("part")
+
+
 def upsert_records(df: DataFrame, key: str) -> DataFrame:
     """A fact table as records of an upsert topic: ``key``, and the whole row as JSON in ``value``."""
     return df.select(F.col(key).cast("string").alias("key"),
