@@ -2,9 +2,13 @@
 
 from decimal import Decimal
 
+import pytest
+
 from tests.test_operators import changes, src
 from tidemart.plans.trade_facts import order_lines
-from tidemart.streaming.line_summaries import replaced_lines, settled_lines
+from tidemart.streaming import line_summaries
+from tidemart.streaming.line_summaries import counted_versions, read_versions, replaced_lines, run_line_versions, settled_lines
+from tidemart.streaming.runner import change_stream
 
 VERSION = ("id string, order_id string, province_id string, ts_ms bigint, capture_ms bigint, line_seq bigint, "
            "split_total_amount decimal(16,2), watermark bigint")
@@ -36,3 +40,62 @@ def test_a_version_without_order_does_not_hide_an_earlier_one(spark):
             (3, None, {"id": "l1", "order_id": "gone", "sku_num": "4"}, src("order_detail", 30), "c", 31)]
     got = order_lines(changes(spark, rows)).collect()
     assert [(r.id, r.order_id, r.sku_num, r.split_original_amount) for r in got] == [("l1", "o1", 2, 7)]
+
+
+def test_each_line_counts_when_the_stream_first_sees_it(spark):
+    rows = [("a", "o", "p", 1_000, 50, 2, "10", 70_000), ("a", "o", "p", 2_000, 90, 3, "15", 74_999),
+            ("a", "o", "p", 3_000, 10, 1, "99", 75_000)]  # captured first, but seen too late
+    seen = versions(spark, rows).withColumnRenamed("watermark", "arrived_ms")
+    got = counted_versions(seen, ["arrived_ms", "capture_ms", "line_seq"]).collect()
+    assert [(r.split_total_amount, r.first.arrived_ms) for r in got] == [(15, 70_000)]
+
+
+def order(key, change, capture, seq):
+    return seq, None, {"id": key, "province_id": "9"}, src("order_info", change), "c", capture
+
+
+def line(key, order_key, change, capture, seq):
+    return seq, None, {"id": key, "order_id": order_key, "sku_id": "s", "sku_num": "1"}, src("order_detail", change), "c", capture
+
+
+# Order o1 is captured long after line a, which waits for it while line b moves the watermark on. Only c is late.
+SEGMENTS = [[line("a", "o1", 1_000, 1_001, 1), line("b", "o2", 30_000, 30_001, 2), order("o2", 30_000, 30_002, 3)],
+            [order("o1", 2_000, 40_000, 4)],
+            [line("c", "o1", 3_000, 41_000, 5)]]
+
+
+def land(spark, topic, name, rows):
+    changes(spark, rows).coalesce(1).write.parquet(f"{topic}/trade_changes-{name}.parquet")
+
+
+def test_lateness_does_not_depend_on_batches(spark, tmp_path):
+    land(spark, tmp_path / "whole", "all", sum(SEGMENTS, []))
+    run_line_versions(change_stream(spark, str(tmp_path / "whole"), "trade_changes"), str(tmp_path / "out-whole"), str(tmp_path / "ck-whole"))
+    for i, rows in enumerate(SEGMENTS):
+        land(spark, tmp_path / "parts", i, rows)
+        run_line_versions(change_stream(spark, str(tmp_path / "parts"), "trade_changes"), str(tmp_path / "out-parts"), str(tmp_path / "ck-parts"))
+    marks = [{r.id: r.watermark for r in read_versions(spark, str(tmp_path / f"out-{name}")).collect()} for name in ("whole", "parts")]
+    assert marks == [{"a": None, "b": 1_000, "c": 30_000}] * 2
+    assert {r.id for r in settled_lines(read_versions(spark, str(tmp_path / "out-parts"))).collect()} == {"a", "b"}
+
+
+def test_a_batch_that_runs_again_keeps_its_stamp(spark, tmp_path, monkeypatch):
+    topic, out, checkpoint = (str(tmp_path / name) for name in ("topic", "out", "checkpoint"))
+    store = line_summaries.store_batch
+
+    def dying(output, batch, batch_id):
+        store(output, batch, batch_id)
+        raise OSError("stopped for the test")
+
+    def stamps():
+        return {r.id: r.arrived_ms for r in spark.read.parquet(out).collect()}
+
+    land(spark, topic, 0, SEGMENTS[0])
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped for the test"):
+        patched.setattr(line_summaries, "store_batch", dying)
+        run_line_versions(change_stream(spark, topic, "trade_changes"), out, checkpoint)
+    before = stamps()
+    land(spark, topic, 1, SEGMENTS[1])
+    run_line_versions(change_stream(spark, topic, "trade_changes"), out, checkpoint)
+    after = stamps()
+    assert before and after["b"] == before["b"] < after["a"]

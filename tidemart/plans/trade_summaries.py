@@ -115,7 +115,8 @@ def dws_sku_orders_arrival_time(spark: SparkSession, folder: str) -> DataFrame:
     """The SKU summary windowed by the wall clock of the running job.
 
     A batch run processes every line at one instant, so all lines share the
-    window of that instant; the streaming form stamps each micro-batch.
+    window of that instant. On the order-line stream, ``line_summaries.read_sku_orders_by_arrival``
+    goes by the stamp of each line's micro-batch.
     """
     lines = order_lines(trade_changes_of(spark, folder))
     now_ms = F.unix_millis(F.current_timestamp())

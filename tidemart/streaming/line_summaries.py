@@ -4,17 +4,17 @@ Order-line versions come from the line-to-order join (±10 s of change time);
 activity and coupon do not change a line's province or amounts, so the
 summaries only need that inner join, whose rows are emitted at once.
 
-Each micro-batch appends its versions with the watermark before them: the largest
-line change time among earlier-arriving versions, in (capture time, offset) order of
-the line event. Which versions count is decided on read, so it doesn't depend on where
-batches are cut:
+Each micro-batch appends its versions, stamped with the batch's start. Everything that depends
+on the order of arrival is worked out on read, over all versions so far: where batches are cut,
+and whether a line had to wait for an order captured after it, changes nothing.
 
-- by SKU, a line counts once, with the latest of the versions that arrive soon after its first;
-- by province, each version replaces the one before it, whose amount is subtracted.
+- The watermark before a version is the largest line change time among earlier-arriving versions,
+  in (capture time, offset) order of the line event.
+- By SKU, a line counts once, with the latest of the versions that arrive soon after its first.
+- By province, each version replaces the one before it, whose amount is subtracted.
 
 The summaries then aggregate these lines and enrich the window results with the
-current dimensions. Exactness across micro-batches assumes versions are emitted in
-arrival order (a line's version waits for its order only when the order is captured later).
+current dimensions.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ from tidemart.operators.arrival import is_late, watermark_before
 from tidemart.operators.cdc import latest_by, source_table
 from tidemart.plans.trade_summaries import PROVINCE_WINDOW_MS, SKU_WINDOW_MS, province_orders, sku_orders
 from tidemart.streaming.runner import run_until_caught_up
-from tidemart.streaming.state import BatchState
 from tidemart.streaming.trade import CHANGE_DELAY, LINE_BOUND_MS, _timed, _within
 
 ARRIVAL = ["capture_ms", "line_seq"]
@@ -59,31 +58,44 @@ def line_order_versions(changes: DataFrame, bound_ms: int = LINE_BOUND_MS, delay
         money(F.col("total_text")).alias("split_total_amount"))
 
 
-def store_batch(state: BatchState, output: str, batch: DataFrame, batch_id: int) -> None:
-    """Append the batch's versions with their watermarks; carry the largest change time."""
-    versions = batch.checkpoint(eager=True)
-    carried = state.read_max("max_ts", batch_id)
-    marked = watermark_before(versions, "ts_ms", ARRIVAL, carried)
-    batch_max = versions.agg(F.max("ts_ms")).collect()[0][0]
-    state.write_value("max_ts", max(v for v in (carried, batch_max, -1) if v is not None), batch_id)
-    marked.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+def store_batch(output: str, batch: DataFrame, batch_id: int) -> None:
+    """Write the batch's versions to its own folder, which the same batch replaces if it runs again."""
+    batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
 
-def run_line_versions(spark: SparkSession, changes: DataFrame, output: str, state_root: str, checkpoint: str) -> None:
-    state = BatchState(spark, state_root)
-    writer = line_order_versions(changes).writeStream.foreachBatch(lambda df, bid: store_batch(state, output, df, bid))
+def run_line_versions(changes: DataFrame, output: str, checkpoint: str) -> None:
+    """Append line versions with ``arrived_ms``, when their batch started.
+
+    The stream's ``current_timestamp`` is stored in its checkpoint before a batch runs, so a batch
+    that runs again after a stop has the same stamp.
+    """
+    stamped = line_order_versions(changes).withColumn("arrived_ms", F.unix_millis(F.current_timestamp()))
+    writer = stamped.writeStream.foreachBatch(lambda df, batch_id: store_batch(output, df, batch_id))
     run_until_caught_up(writer, checkpoint)
 
 
+def read_versions(spark: SparkSession, output: str) -> DataFrame:
+    """All versions so far, each with the watermark before it."""
+    return watermark_before(spark.read.parquet(output).drop("batch"), "ts_ms", ARRIVAL)
+
+
+def counted_versions(versions: DataFrame, order: list[str]) -> DataFrame:
+    """One version per line: the latest changed of those within ``SETTLE_MS`` of the first.
+
+    The first, and the time between two versions, go by ``order``, whose leading column is in
+    milliseconds. Column ``first`` holds the first version's values of ``order``.
+    """
+    firsts = versions.groupBy("id").agg(F.min(F.struct(*order)).alias("first"))
+    soon = versions.join(firsts, "id").filter(F.col(order[0]) < F.col("first")[order[0]] + SETTLE_MS)
+    return latest_by(soon, ["id"], ["ts_ms", *ARRIVAL])
+
+
 def settled_lines(versions: DataFrame, size_ms: int = SKU_WINDOW_MS) -> DataFrame:
-    """One version per line: the latest changed of those arriving within ``SETTLE_MS`` of the first.
+    """The counted version of each line that isn't late.
 
     A line is late, and left out, if that version's window had ended when the first arrived.
     """
-    firsts = versions.groupBy("id").agg(F.min(F.struct(*ARRIVAL, "watermark")).alias("first"))
-    soon = versions.drop("watermark").join(firsts, "id").filter(
-        F.col("capture_ms") < F.col("first")["capture_ms"] + SETTLE_MS)
-    counted = latest_by(soon, ["id"], ["ts_ms", *ARRIVAL]).withColumn("watermark", F.col("first")["watermark"])
+    counted = counted_versions(versions, [*ARRIVAL, "watermark"]).withColumn("watermark", F.col("first")["watermark"])
     return counted.filter(~is_late(F.col("ts_ms"), size_ms)).drop("first", "watermark")
 
 
@@ -102,9 +114,18 @@ def replaced_lines(versions: DataFrame, size_ms: int = PROVINCE_WINDOW_MS) -> Da
 
 
 def read_province_orders(spark: SparkSession, output: str, dims: DataFrame) -> DataFrame:
-    return province_orders(replaced_lines(spark.read.parquet(output)), dims, PROVINCE_WINDOW_MS)
+    return province_orders(replaced_lines(read_versions(spark, output)), dims, PROVINCE_WINDOW_MS)
 
 
 def read_sku_orders(spark: SparkSession, output: str, dims: DataFrame) -> DataFrame:
-    lines = settled_lines(spark.read.parquet(output).drop("batch"))
+    lines = settled_lines(read_versions(spark, output))
     return sku_orders(lines, dims, window_start_ms(F.col("ts_ms"), SKU_WINDOW_MS), SKU_WINDOW_MS)
+
+
+def read_sku_orders_by_arrival(spark: SparkSession, output: str, dims: DataFrame) -> DataFrame:
+    """SKU amounts by the time at which the stream first saw a line. No line is late, and each counts once.
+
+    A window's amounts are final ``SETTLE_MS`` after its end.
+    """
+    lines = counted_versions(spark.read.parquet(output).drop("batch"), ["arrived_ms", *ARRIVAL])
+    return sku_orders(lines, dims, window_start_ms(F.col("first")["arrived_ms"], SKU_WINDOW_MS), SKU_WINDOW_MS)
