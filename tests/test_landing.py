@@ -1,24 +1,48 @@
-"""A change log landed partitioned by table gives the same results and prunes the scan."""
+"""Logs landed in partitions, by table or by kind of record, give the same results and prune the scan."""
 
 import os
 
+import pytest
+
 from tests.compare import rows_of_spark
 from tests.conftest import sf_folder
 from tidemart.jobs import JOBS
+from tidemart.plans.app_records import land_records
 from tidemart.sources.sinks import land_changes_by_table
 from tidemart.sources.tables import read_trade_changes
 
 
-def test_partitioned_change_log(spark, tmp_path):
-    flat = sf_folder("sf0.01")
-    landed = tmp_path / "landed"
+def folder_without(flat, landed, table):
+    """A folder with links to all tables of ``flat`` but one."""
     landed.mkdir()
     for name in os.listdir(flat):
-        if name.endswith(".parquet") and name != "trade_changes.parquet":
+        if name.endswith(".parquet") and name != table:
             os.symlink(os.path.join(flat, name), landed / name)
+
+
+def test_partitioned_change_log(spark, tmp_path):
+    flat, landed = sf_folder("sf0.01"), tmp_path / "landed"
+    folder_without(flat, landed, "trade_changes.parquet")
     land_changes_by_table(read_trade_changes(spark, flat).drop("table_name"), str(landed / "trade_changes.parquet"))
     for job in ["dwd_order_detail", "dwd_payment_success", "cart_state", "order_status_transitions",
                 "dws_province_orders", "ods_ingest"]:
         assert rows_of_spark(JOBS[job](spark, str(landed))) == rows_of_spark(JOBS[job](spark, flat)), job
     plan = JOBS["dwd_order_detail"](spark, str(landed))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(table_name" in plan and "order_detail_coupon" in plan
+
+
+LOG_JOBS = ["dwd_traffic_split", "dws_traffic_overview", "dws_user_login", "app_start_daily", "error_log_daily", "action_counts_daily",
+            "display_impressions_daily", "new_visitor_daily", "dirty_log_hourly", "repair_new_visitor_ttl", "search_keyword_tokens",
+            "channel_order_attribution", "user_time_slot_activity", "dwd_user_behavior"]
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_parsed_app_log(spark, tmp_path, sf):
+    flat, landed = sf_folder(sf), tmp_path / "landed"
+    folder_without(flat, landed, "app_log.parquet")
+    land_records(spark, flat, str(landed / "app_log.parquet"))
+    for job in LOG_JOBS:
+        assert rows_of_spark(JOBS[job](spark, str(landed))) == rows_of_spark(JOBS[job](spark, flat)), job
+    plan = JOBS["app_start_daily"](spark, str(landed))._jdf.queryExecution().executedPlan().toString()
+    assert "(kind" in plan.split("PartitionFilters: [")[1].split("]")[0] and "= start)" in plan
+    assert "from_json" not in plan and "value:string" not in plan

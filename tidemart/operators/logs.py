@@ -205,13 +205,28 @@ def split_records(records: DataFrame) -> DataFrame:
     return records.select(F.inline(rows)).select(*SPLIT_COLUMNS)
 
 
+KIND = "kind"
+
+
+def record_kind() -> Column:
+    """``dirty`` (not an object), ``start`` or ``page``."""
+    return F.when(~F.col("is_object"), "dirty").when(F.col("start").isNotNull(), "start").otherwise("page")
+
+
+def of_kind(records: DataFrame, kind: str) -> DataFrame:
+    """The ``start`` or ``page`` records. In a landed log the kind is a partition, so that others aren't read."""
+    if KIND in records.columns:
+        return records.filter(F.col(KIND) == kind)
+    return records.filter(F.col("is_object") & (F.col("start").isNotNull() if kind == "start" else F.col("start").isNull()))
+
+
 def page_rows(records: DataFrame) -> DataFrame:
     """The ``page`` stream without materialising the other streams.
 
     Adds flat columns used by the summaries: ``page_id``, ``last_page_id``,
     ``is_session_start`` and ``during_ms``.
     """
-    pages = records.filter(F.col("is_object") & F.col("start").isNull())
+    pages = of_kind(records, "page")
     p = F.col("page")
     return pages.select(
         "seq", "record_time", "ts", "mid", "common", "page",

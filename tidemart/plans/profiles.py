@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tidemart.functions.values import integer, is_blank
 from tidemart.operators.dims import dim_columns
-from tidemart.operators.logs import log_records, page_rows
+from tidemart.operators.logs import of_kind, page_rows
 from tidemart.operators.text import segment_dictionary_words, tokens_column
+from tidemart.plans.app_records import records_of
 from tidemart.plans.search import is_search
 from tidemart.plans.trade_facts import comments, dimensions_of, order_lines, trade_changes_of
 from tidemart.plans.trade_reports import zodiac_sign
@@ -50,7 +51,7 @@ def user_time_slot_activity(spark: SparkSession, folder: str) -> DataFrame:
     window over at most seven rows per user.
     """
     use_warehouse_clock(spark)
-    pages = page_rows(log_records(read_app_log(spark, folder))).filter(F.col("ts").isNotNull())
+    pages = page_rows(records_of(spark, folder)).filter(F.col("ts").isNotNull())
     uid = F.col("common")["uid"]
     pages = pages.filter(~is_blank(uid)).select(uid.alias("user_id"), "ts")
     hour = F.hour(F.timestamp_millis(F.col("ts")))
@@ -81,7 +82,7 @@ def app_behavior(records: DataFrame, words: Column) -> DataFrame:
         F.coalesce("actions", F.array().cast("array<map<string,string>>")),
         lambda a, i: F.when(a["action_id"].isin(*ACTIONS), row(
             kinds[a["action_id"]], F.concat_ws("-", seq, i), integer(a["ts"]), a["item"], a["item_type"], no_words)))
-    pages = records.filter(F.col("is_object") & F.col("start").isNull() & ~is_blank(c["uid"])).withColumn("words", words)
+    pages = of_kind(records, "page").filter(~is_blank(c["uid"])).withColumn("words", words)
     return pages.select(F.inline(F.filter(F.concat(F.array(view, search), actions), lambda r: r.isNotNull())))
 
 
@@ -90,7 +91,7 @@ def dwd_user_behavior(spark: SparkSession, folder: str) -> DataFrame:
     trade, dims = trade_changes_of(spark, folder), dimensions_of(spark, folder)
     dictionary = segment_dictionary_words(read_word_files(spark, folder))
     words = tokens_column(spark, F.when(is_search(), F.col("page")["item"]), dictionary)
-    in_app = app_behavior(log_records(read_app_log(spark, folder)), words)
+    in_app = app_behavior(records_of(spark, folder), words)
     orders = order_lines(trade).filter(~is_blank(F.col("user_id"))).select(
         F.lit("order").alias("event_type"), F.col("id").alias("event_id"), "user_id", "ts_ms", F.col("sku_id").alias("item_id"),
         F.lit(None).cast("array<string>").alias("search_keywords"), F.lit(None).cast("string").alias("device_type"))

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tidemart.functions.times import ms_date
 from tidemart.functions.values import MONEY, is_blank, money, zero_if_null
 from tidemart.operators.as_of import as_of_join, refine
-from tidemart.operators.logs import log_records, page_rows
+from tidemart.operators.logs import page_rows
+from tidemart.plans.app_records import records_of
 from tidemart.plans.change_log import shop_table_rows
 from tidemart.plans.dimensions import dim_history
 from tidemart.plans.trade_facts import (ORDER_CANCELLED, ORDER_REFUND_REQUESTED, ORDER_REFUNDED, ORDER_UNPAID, PAID, order_lines,
                                         trade_changes_of)
 from tidemart.sources.stores import stored
-from tidemart.sources.tables import read_app_log
 
 ORDER_PAID, ORDER_FINISHED = "1002", "1004"
 
@@ -63,7 +63,7 @@ def channel_order_attribution(spark: SparkSession, folder: str) -> DataFrame:
         F.min("ts_ms").alias("ts_ms"), F.max("user_id").alias("user_id"),
         F.sum(zero_if_null(F.col("split_total_amount"), MONEY)).alias("amount")), "orders")
     common = F.col("common")
-    pages = page_rows(log_records(read_app_log(spark, folder))).filter(F.col("ts").isNotNull() & ~is_blank(common["uid"]))
+    pages = page_rows(records_of(spark, folder)).filter(F.col("ts").isNotNull() & ~is_blank(common["uid"]))
     channels = pages.groupBy(common["uid"].alias("user_id"), F.col("ts").alias("valid_from")).agg(
         F.max_by(F.struct(common["ch"].alias("ch")), "seq")["ch"].alias("ch")).withColumn("valid_to", F.lit(None).cast("long"))
     found = as_of_join(orders, channels, "user_id", "ts_ms")

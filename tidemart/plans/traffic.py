@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from tidemart.functions.times import DAY_MS, day_number, ms_date, window_labels, window_start_ms
 from tidemart.functions.values import is_blank
-from tidemart.operators.logs import log_records, page_rows, repaired_records, split_records
+from tidemart.operators.logs import of_kind, page_rows, parse_records, split_records
 from tidemart.operators.expiry import repair_new_visitor_with_expiry
 from tidemart.operators.scans import running_max_before, window_end_ms
 from tidemart.operators.sketches import daily_sketches, distinct_in
+from tidemart.plans.app_records import records_of, repaired_records_of
 from tidemart.session import use_warehouse_clock
 from tidemart.sources.stores import stored
 from tidemart.sources.tables import read_app_log
@@ -30,16 +31,6 @@ RETURN_AFTER_DAYS = 8
 FUNNEL_STEPS = ("home", "good_detail", "cart", "trade", "payment", "payment_done")
 
 
-def _records(spark: SparkSession, folder: str) -> DataFrame:
-    use_warehouse_clock(spark)
-    return log_records(read_app_log(spark, folder))
-
-
-def _repaired(spark: SparkSession, folder: str) -> DataFrame:
-    use_warehouse_clock(spark)
-    return repaired_records(read_app_log(spark, folder))
-
-
 # --- summaries over pages -------------------------------------------------------------------
 
 def traffic_overview(pages: DataFrame, size_ms: int = SUMMARY_WINDOW_MS) -> DataFrame:
@@ -113,22 +104,22 @@ def user_login(pages: DataFrame, size_ms: int = SUMMARY_WINDOW_MS,
 
 def dwd_traffic_split(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine, repair and split the log into dirty, err, start, page, display and action rows."""
-    return split_records(_repaired(spark, folder))
+    return split_records(repaired_records_of(spark, folder))
 
 
 def dws_traffic_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Ten-second traffic summary by version, channel, area and new-visitor flag."""
-    return traffic_overview(page_rows(_repaired(spark, folder)))
+    return traffic_overview(page_rows(repaired_records_of(spark, folder)))
 
 
 def dws_home_detail_uv(spark: SparkSession, folder: str) -> DataFrame:
     """Ten-second counts of first home and first product-detail visits of the day."""
-    return home_detail_uv(page_rows(_records(spark, folder)))
+    return home_detail_uv(page_rows(records_of(spark, folder)))
 
 
 def dws_user_login(spark: SparkSession, folder: str) -> DataFrame:
     """Ten-second counts of first logins of the day and of returning users."""
-    return user_login(page_rows(_records(spark, folder)))
+    return user_login(page_rows(records_of(spark, folder)))
 
 
 def traffic_daily_channel_uv(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +131,7 @@ def traffic_daily_channel_uv(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_path_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Daily counts of moves from one page to the next; session entries come from null."""
-    pages = page_rows(_records(spark, folder)).filter(F.col("ts").isNotNull())
+    pages = page_rows(records_of(spark, folder)).filter(F.col("ts").isNotNull())
     from_page = F.when(F.col("is_session_start"), F.lit(None).cast("string")).otherwise(F.col("last_page_id"))
     return (pages.groupBy(ms_date(F.col("ts")).alias("cur_date"), from_page.alias("from_page"), "page_id")
             .agg(F.count("*").alias("views")))
@@ -148,7 +139,7 @@ def page_path_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def device_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per device and day: views, sessions, time spent, first page, first and last time."""
-    pages = page_rows(_records(spark, folder)).filter(F.col("ts").isNotNull() & F.col("mid").isNotNull())
+    pages = page_rows(records_of(spark, folder)).filter(F.col("ts").isNotNull() & F.col("mid").isNotNull())
     return (pages.groupBy("mid", ms_date(F.col("ts")).alias("cur_date"))
             .agg(F.count("*").alias("pv_ct"), F.sum(F.col("is_session_start").cast("bigint")).alias("sv_ct"),
                  F.sum("during_ms").alias("dur_sum"),
@@ -162,7 +153,7 @@ def _distinct_mids(flag=None):
 
 def device_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Per day of first visit and days since: how many of the day's new devices came back."""
-    pages = page_rows(_records(spark, folder)).filter(F.col("ts").isNotNull() & F.col("mid").isNotNull())
+    pages = page_rows(records_of(spark, folder)).filter(F.col("ts").isNotNull() & F.col("mid").isNotNull())
     visits = pages.select("mid", day_number(F.col("ts")).alias("day")).distinct()
     since = visits.withColumn("cohort", F.min("day").over(Window.partitionBy("mid")))
     counts = since.groupBy("cohort", (F.col("day") - F.col("cohort")).cast("int").alias("days_after")).agg(
@@ -176,15 +167,14 @@ def device_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def error_log_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily error counts and affected devices per error code."""
-    errs = _records(spark, folder).filter(F.col("is_object") & F.col("err").isNotNull())
+    errs = records_of(spark, folder).filter(F.col("is_object") & F.col("err").isNotNull())
     return (errs.groupBy(ms_date(F.col("ts")).alias("cur_date"), F.col("err")["error_code"].alias("error_code"))
             .agg(F.count("*").alias("errors"), _distinct_mids().alias("devices")))
 
 
 def app_start_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily app starts, starting devices and total loading time by channel and version."""
-    starts = _records(spark, folder).filter(F.col("is_object") & F.col("start").isNotNull()
-                                            & F.col("ts").isNotNull())
+    starts = of_kind(records_of(spark, folder), "start").filter(F.col("ts").isNotNull())
     loading = F.coalesce(F.col("start")["loading_time"].try_cast("bigint"), F.lit(0).cast("bigint"))
     return (starts.groupBy(ms_date(F.col("ts")).alias("cur_date"), F.col("common")["ch"].alias("ch"),
                            F.col("common")["vc"].alias("vc"))
@@ -194,8 +184,7 @@ def app_start_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def display_impressions_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily impressions of each displayed item by display type and item type."""
-    pages = _records(spark, folder).filter(F.col("is_object") & F.col("start").isNull()
-                                           & F.col("ts").isNotNull())
+    pages = of_kind(records_of(spark, folder), "page").filter(F.col("ts").isNotNull())
     shown = pages.select("ts", "mid", F.explode("displays").alias("d"))
     return (shown.groupBy(ms_date(F.col("ts")).alias("cur_date"), F.col("d")["item"].alias("item"),
                           F.col("d")["display_type"].alias("display_type"),
@@ -205,7 +194,7 @@ def display_impressions_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def action_counts_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily counts of user actions by action type, dated by the action's own time."""
-    pages = _records(spark, folder).filter(F.col("is_object") & F.col("start").isNull())
+    pages = of_kind(records_of(spark, folder), "page")
     acts = pages.select("mid", F.explode("actions").alias("a"))
     action_ts = F.col("a")["ts"].try_cast("bigint")
     return (acts.groupBy(ms_date(action_ts).alias("cur_date"), F.col("a")["action_id"].alias("action_id"))
@@ -214,7 +203,7 @@ def action_counts_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_visitor_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily devices, devices sending the new flag, and devices still new after the repair."""
-    recs = _repaired(spark, folder).filter(F.col("is_object") & F.col("mid").isNotNull()
+    recs = repaired_records_of(spark, folder).filter(F.col("is_object") & F.col("mid").isNotNull()
                                            & F.col("ts").isNotNull())
     per_device = (recs.groupBy(ms_date(F.col("ts")).alias("cur_date"), "mid")
                   .agg(F.max((F.col("sent_is_new") == "1").cast("int")).alias("sent"),
@@ -227,7 +216,7 @@ def new_visitor_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily devices reaching each step of the purchase path (steps counted independently)."""
-    pages = page_rows(_records(spark, folder)).filter(F.col("ts").isNotNull() & F.col("mid").isNotNull())
+    pages = page_rows(records_of(spark, folder)).filter(F.col("ts").isNotNull() & F.col("mid").isNotNull())
     per_device = (pages.groupBy(ms_date(F.col("ts")).alias("cur_date"), "mid")
                   .agg(*[F.max((F.col("page_id") == step).cast("int")).alias(step) for step in FUNNEL_STEPS]))
     return (per_device.groupBy("cur_date")
@@ -237,7 +226,6 @@ def order_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
 def dirty_log_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly landed records, tombstones and unparseable records."""
     use_warehouse_clock(spark)
-    from tidemart.operators.logs import parse_records
     landed = read_app_log(spark, folder).dropDuplicates(["seq"])
     parsed = parse_records(landed)
     return (parsed.groupBy(F.date_trunc("hour", F.col("record_time")).alias("hour_start"))
@@ -248,7 +236,7 @@ def dirty_log_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_device_uv_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate daily distinct devices with page views (HyperLogLog++, ~1% error)."""
-    pages = page_rows(_records(spark, folder)).filter(F.col("ts").isNotNull() & F.col("mid").isNotNull())
+    pages = page_rows(records_of(spark, folder)).filter(F.col("ts").isNotNull() & F.col("mid").isNotNull())
     return (pages.groupBy(ms_date(F.col("ts")).alias("cur_date"))
             .agg(F.approx_count_distinct("mid", 0.01).cast("double").alias("devices_estimate")))
 
@@ -258,7 +246,7 @@ def rolling_active_devices(spark: SparkSession, folder: str, spans: tuple[int, .
 
     The log is read once, into one stored sketch per day; all ranges are answered from these.
     """
-    pages = page_rows(_records(spark, folder)).filter(F.col("ts").isNotNull() & F.col("mid").isNotNull())
+    pages = page_rows(records_of(spark, folder)).filter(F.col("ts").isNotNull() & F.col("mid").isNotNull())
     sketches = stored(daily_sketches(pages.select(day_number(F.col("ts")).alias("day"), "mid"), "day", "mid"), "daily-device-sketches")
     ranges = sketches.select(F.col("day").alias("last_day"), F.explode(F.array(*map(F.lit, spans))).alias("days")).withColumn(
         "first_day", F.col("last_day") - F.col("days") + 1)
@@ -273,7 +261,7 @@ def late_row_flags(spark: SparkSession, folder: str, size_ms: int = SUMMARY_WIND
     arrived earlier (record time, offset) — a global running maximum computed
     with a range-partitioned scan.
     """
-    pages = page_rows(_records(spark, folder)).filter(F.col("ts").isNotNull()).select("seq", "record_time", "ts")
+    pages = page_rows(records_of(spark, folder)).filter(F.col("ts").isNotNull()).select("seq", "record_time", "ts")
     marked = running_max_before(pages, "ts", ["record_time", "seq"], "watermark")
     end = window_end_ms(F.col("ts"), size_ms)
     return marked.select("seq", "ts", end.alias("window_end"), "watermark",
@@ -282,6 +270,6 @@ def late_row_flags(spark: SparkSession, folder: str, size_ms: int = SUMMARY_WIND
 
 def repair_new_visitor_ttl(spark: SparkSession, folder: str) -> DataFrame:
     """The new-visitor repair with a ten-second expiry of the stored first-visit date."""
-    recs = _records(spark, folder).filter(F.col("is_object") & F.col("mid").isNotNull() & F.col("ts").isNotNull())
+    recs = records_of(spark, folder).filter(F.col("is_object") & F.col("mid").isNotNull() & F.col("ts").isNotNull())
     return repair_new_visitor_with_expiry(
         recs.select("seq", "mid", "ts", F.col("common")["is_new"].alias("is_new")))

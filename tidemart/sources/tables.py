@@ -37,14 +37,14 @@ def read_app_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TABLE_PARTITION = "table_name"
-_PARTITIONED_BY_TABLE: dict[str, bool] = {}
+_COLUMNS: dict[str, list[str]] = {}
 
 
-def _landed_by_table(spark: SparkSession, path: str) -> bool:
-    """Whether a change log is landed partitioned by table (looked up once per path)."""
-    if path not in _PARTITIONED_BY_TABLE:
-        _PARTITIONED_BY_TABLE[path] = TABLE_PARTITION in spark.read.parquet(path).columns
-    return _PARTITIONED_BY_TABLE[path]
+def has_column(spark: SparkSession, path: str, column: str) -> bool:
+    """Whether a table was landed with a column that its raw form lacks (looked up once per path)."""
+    if path not in _COLUMNS:
+        _COLUMNS[path] = spark.read.parquet(path).columns
+    return column in _COLUMNS[path]
 
 
 def read_changes(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,7 +56,7 @@ def read_changes(spark: SparkSession, folder: str, name: str) -> DataFrame:
     scan to those partitions; otherwise it is ``source['table']``.
     """
     path = table_path(folder, name)
-    if _landed_by_table(spark, path):
+    if has_column(spark, path, TABLE_PARTITION):
         return spark.read.schema(f"{CHANGE_SCHEMA}, {TABLE_PARTITION} string").parquet(path)
     df = spark.read.schema(CHANGE_SCHEMA).parquet(path)
     return df.withColumn(TABLE_PARTITION, F.col("source")["table"])
