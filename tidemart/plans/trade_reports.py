@@ -13,7 +13,7 @@ from tidemart.plans.trade_facts import (dimensions_of, trade_changes_of, comment
                                         payment_success, refund_requests, refund_success)
 from tidemart.plans.trade_summaries import province_names, sku_dimension
 from tidemart.functions.values import integer
-from tidemart.session import checkpoint_root
+from tidemart.sources.stores import stored
 
 AMOUNT_SUM = "decimal(26,2)"
 RATINGS = {"good": "1201", "medium": "1202", "bad": "1203", "auto": "1204"}
@@ -121,17 +121,15 @@ def category_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
 def sku_pairs(lines: DataFrame) -> DataFrame:
     """SKUs ordered together, with how much more often than by chance (``lift``).
 
-    Each order becomes one sorted basket of its distinct SKUs; baskets are kept in the shared
-    checkpoint folder, as pairs, SKU totals and the number of orders all come from them.
+    The distinct SKUs of each order are stored, as pairs, SKU totals and the number of orders all come
+    from them, and joined to themselves: an order with very many SKUs is then split over several tasks.
     """
-    checkpoint_root(lines.sparkSession)
-    baskets = lines.filter(F.col("sku_id").isNotNull()).groupBy("order_id").agg(
-        F.array_sort(F.collect_set("sku_id")).alias("skus")).select("skus").checkpoint()
-    orders = baskets.count()
-    totals = baskets.select(F.explode("skus").alias("sku_id")).groupBy("sku_id").agg(F.count("*").alias("orders"))
-    firsts = baskets.filter(F.size("skus") > 1).select("skus", F.posexplode("skus").alias("at", "sku_id_1"))
-    pairs = firsts.select("sku_id_1", F.explode(F.slice("skus", F.col("at") + 2, F.size("skus"))).alias("sku_id_2"))
-    together = pairs.groupBy("sku_id_1", "sku_id_2").agg(F.count("*").alias("orders_together"))
+    held = stored(lines.filter(F.col("sku_id").isNotNull()).select("order_id", "sku_id").distinct(), "skus-of-orders")
+    orders = held.select("order_id").distinct().count()
+    totals = held.groupBy("sku_id").agg(F.count("*").alias("orders"))
+    first, second = (held.select("order_id", F.col("sku_id").alias(f"sku_id_{side}")) for side in ("1", "2"))
+    together = first.join(second, "order_id").filter(F.col("sku_id_1") < F.col("sku_id_2")).groupBy("sku_id_1", "sku_id_2").agg(
+        F.count("*").alias("orders_together"))
     for side in ("1", "2"):
         together = together.join(totals.select(F.col("sku_id").alias(f"sku_id_{side}"), F.col("orders").alias(f"orders_{side}")),
                                  f"sku_id_{side}")
