@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of_spark
 from tests.conftest import sf_folder
 from tidemart.plans.trade_facts import cart_state_events, cart_state_rows
-from tidemart.sources.tables import read_trade_changes
+from tidemart.sources.tables import CHANGE_SCHEMA, read_trade_changes
 from tidemart.streaming.cart_state import read_cart_state, run_cart_state
-from tidemart.streaming.runner import app_log_stream, change_stream
+from tidemart.streaming.runner import app_log_stream, change_stream, run_until_caught_up
 from tidemart.streaming import summaries
 from tidemart.streaming.versions import VersionedTable
 from tidemart.sources.tables import read_app_log
@@ -150,3 +150,31 @@ def test_log_split_stream_across_batches_and_snapshots(spark, tmp_path, monkeypa
     expected = split_records(repaired_records(logs, ("record_time", "seq")))
     assert rows_of_spark(read_traffic_split(spark, str(tmp_path / "out"))) == rows_of_spark(expected)
     assert os.path.exists(tmp_path / "state" / "_snapshots" / "anchors")
+
+
+def test_a_backlog_is_read_by_size(spark, tmp_path):
+    """Three small files make three batches when followed one by one, and one batch when read by size."""
+    topic = str(tmp_path / "topic")
+    for i in range(3):
+        spark.createDataFrame([(i, None, None, {}, "c", i)], CHANGE_SCHEMA).coalesce(1).write.parquet(f"{topic}/trade_changes-{i}.parquet")
+    rows = {}
+    for name, size in (("files", None), ("size", 1 << 20)):
+        counts = rows[name] = []
+        writer = change_stream(spark, topic, "trade_changes", size).writeStream.foreachBatch(lambda df, _: counts.append(df.count()))
+        run_until_caught_up(writer, str(tmp_path / f"checkpoint-{name}"))
+    assert rows == {"files": [1, 1, 1], "size": [3]}
+
+
+def test_stream_state_has_a_partition_for_each_core_at_most(spark, tmp_path):
+    spark.createDataFrame([(1, None, None, {}, "c", 1)], CHANGE_SCHEMA).write.parquet(str(tmp_path / "trade_changes.parquet"))
+    changes = change_stream(spark, str(tmp_path), "trade_changes").withColumn("at", F.timestamp_millis("ts_ms"))
+    writer = changes.withWatermark("at", "1 second").dropDuplicatesWithinWatermark(["seq"]).writeStream.foreachBatch(lambda df, _: df.count())
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 23)
+    try:
+        run_until_caught_up(writer, str(tmp_path / "checkpoint"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "23"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [p for p in os.listdir(tmp_path / "checkpoint" / "state" / "0") if p.isdigit()]
+    assert len(partitions) == spark.sparkContext.defaultParallelism < 23
