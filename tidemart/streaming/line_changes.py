@@ -98,7 +98,7 @@ def _with_earlier(spark: SparkSession, root: str, key: str, events: DataFrame, b
     if store.version() < batch_id:  # else the batch runs again, and its events are there already
         earlier = store.read(buckets)
         whole = events if earlier is None else earlier.unionByName(events)
-        store.publish(whole, batch_id, buckets)
+        store.publish(whole.repartition("bucket"), batch_id, buckets)  # one file for each bucket, not for each task and bucket
     whole = store.read(buckets)
     return events.drop("bucket") if whole is None else whole.drop("bucket").join(events.select(key).distinct(), key, "left_semi")
 
