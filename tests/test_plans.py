@@ -38,3 +38,8 @@ def test_log_records_are_parsed_once(spark, name):
     """Two reads of each record's text: one that tells whether it is a single object, one that takes its fields."""
     plan = plan_text(JOBS[name](spark, sf_folder("sf0.001")))
     assert 0 < plan.count("from_json") <= 2 * plan.count("Scan parquet")
+
+
+def test_late_rows_are_marked_without_parsing_the_log_again(spark):
+    plan = plan_text(JOBS["late_row_flags"](spark, sf_folder("sf0.001")))
+    assert "Window" in plan and "from_json" not in plan
