@@ -178,3 +178,28 @@ def test_stream_state_has_a_partition_for_each_core_at_most(spark, tmp_path):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     partitions = [p for p in os.listdir(tmp_path / "checkpoint" / "state" / "0") if p.isdigit()]
     assert len(partitions) == spark.sparkContext.defaultParallelism < 23
+
+
+def test_log_batches_are_parsed_once_and_keep_stored_anchors(spark, tmp_path):
+    """The second batch repairs by the first one's anchor. Steps after the parse read its stored result."""
+    from tidemart.session import checkpoint_root
+    from tidemart.sources.tables import APP_LOG_SCHEMA
+    from tidemart.streaming.traffic import device_anchors, repair_batch
+
+    checkpoint_root(spark)
+    day = 86_400_000
+
+    def batch(seq, mid, ts):
+        text = f'{{"common": {{"mid": "{mid}", "is_new": "1"}}, "page": {{"page_id": "home"}}, "ts": {ts}}}'
+        return spark.createDataFrame([(seq, None, text), (seq + 1, None, "no object")], APP_LOG_SCHEMA)
+
+    flags = []
+    for i, (mid, ts) in enumerate([("a", day), ("a", 2 * day), ("b", 2 * day)]):
+        repaired = repair_batch(spark, str(tmp_path), batch(10 * i, mid, ts), i)
+        assert "from_json" not in repaired._jdf.queryExecution().toString()
+        flags.append([(r.value, r.common and r.common["is_new"]) for r in repaired.orderBy("seq").collect()])
+    assert flags == [[(None, flag), ("no object", None)] for flag in ("1", "0", "1")]
+    stored = spark.read.parquet(str(tmp_path / "anchors")).select("mid", "anchor_day")
+    assert sorted(map(tuple, stored.collect())) == [("a", 1), ("b", 2)]
+    plan = device_anchors(stored, stored)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
