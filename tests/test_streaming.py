@@ -203,3 +203,23 @@ def test_log_batches_are_parsed_once_and_keep_stored_anchors(spark, tmp_path):
     assert sorted(map(tuple, stored.collect())) == [("a", 1), ("b", 2)]
     plan = device_anchors(stored, stored)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_keyword_stream_parses_possible_searches_only(spark):
+    """An item type written with an escape is still a search."""
+    from tidemart.streaming.search import may_be_search
+
+    page = '{{"page": {{"last_page_id": "search", "item_type": "{}", "item": "x"}}}}'
+    texts = [page.format(t) for t in ("keyword", "\\u006beyword", "sku_id")]
+    df = spark.createDataFrame([(t,) for t in texts], "value string")
+    assert [r[0] for r in df.select(may_be_search(df.value)).collect()] == [True, True, False]
+
+
+def test_object_check_parses_the_text_once(spark):
+    from tidemart.operators.logs import is_one_object
+
+    texts = {"{}": True, " {\"a\": 1}\n": True, "{} {}": False, "{}, {}": False, "{} x": False, "[{}]": False, "5": False, "": False}
+    df = spark.createDataFrame(list(texts.items()), "value string, expected boolean")
+    checked = df.select("expected", is_one_object(df.value).alias("one"))
+    assert all(r.expected == r.one for r in checked.collect())
+    assert checked._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
