@@ -205,6 +205,22 @@ def test_log_batches_are_parsed_once_and_keep_stored_anchors(spark, tmp_path):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+@pytest.mark.parametrize("kind", ["home_detail"])
+def test_page_summaries_parse_and_store_page_fields_only(spark, tmp_path, kind):
+    from tidemart.session import checkpoint_root
+    from tidemart.sources.tables import APP_LOG_SCHEMA
+    from tidemart.streaming.state import BatchState
+
+    checkpoint_root(spark)
+    text = '{"common": {"mid": "a", "uid": "1"}, "page": {"page_id": "home"}, "displays": [{"item": "7"}], "ts": 86400000}'
+    batch = spark.createDataFrame([(1, None, text)], APP_LOG_SCHEMA)
+    state = BatchState(spark, str(tmp_path / "state"))
+    summaries.BATCH_FUNCTIONS[kind](spark, state, str(tmp_path / "out"), batch, 0)
+    columns = spark.read.parquet(str(tmp_path / "state" / "repair" / "records")).columns
+    assert {"common", "page", "start"} <= set(columns) and not {"displays", "actions", "err"} & set(columns)
+    assert state.read_batch("open_windows", 0).count() == 1
+
+
 def test_keyword_stream_parses_possible_searches_only(spark):
     """An item type written with an escape is still a search."""
     from tidemart.streaming.search import may_be_search
