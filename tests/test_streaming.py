@@ -205,7 +205,7 @@ def test_log_batches_are_parsed_once_and_keep_stored_anchors(spark, tmp_path):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
-@pytest.mark.parametrize("kind", ["home_detail", "overview"])
+@pytest.mark.parametrize("kind", ["home_detail", "overview", "login"])
 def test_page_summaries_parse_and_store_page_fields_only(spark, tmp_path, kind):
     from tidemart.session import checkpoint_root
     from tidemart.sources.tables import APP_LOG_SCHEMA
